@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # A single-machine session has no shared storage to name, so a fresh local
+        # folder is the shared folder; it is recorded so every later job reuses it.
+        value = tempfile.mkdtemp(prefix="isotherm-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value

@@ -53,7 +53,7 @@ def _norm(v):
         import datetime as dt
 
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float) and v == int(v) and abs(v) < 2**53:
+    if isinstance(v, float) and math.isfinite(v) and v == int(v) and abs(v) < 2**53:
         return float(v)
     return v
 
