@@ -58,47 +58,56 @@ def params_to_flat(params: Mapping[str, np.ndarray]) -> dict[str, list[float]]:
     return {name: np.asarray(p, dtype=np.float32).ravel().tolist() for name, p in params.items()}
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
+def _gate_scale(hidden: int, dtype) -> np.ndarray:
+    """Per-column factor so one tanh gives every gate: sigmoid(z) = (1 + tanh(z / 2)) / 2."""
+    sv = np.full(4 * hidden, 0.5, dtype=dtype)
+    sv[2 * hidden : 3 * hidden] = 1.0
+    return sv
 
 
 def forward(params: Mapping[str, np.ndarray], x: np.ndarray, num_layers: int, keep: bool = False):
     """Predict for ``x`` of shape (batch, steps) or (batch, steps, inputs); returns (batch,) outputs.
 
-    With ``keep`` also returns the activations needed by :func:`backward`.
+    Computation runs in the dtype of the parameters, on time-major arrays so every
+    per-step slice is contiguous. With ``keep`` also returns the activations needed by
+    :func:`backward`.
     """
+    dtype = params["fc.weight"].dtype
     seq = x[:, :, None] if x.ndim == 2 else x
-    batch, steps, _ = seq.shape
+    seq = np.ascontiguousarray(seq.transpose(1, 0, 2), dtype=dtype)
+    steps, batch, _ = seq.shape
     caches = []
     for k in range(num_layers):
         w_ih = params[f"lstm.weight_ih_l{k}"]
         w_hh = params[f"lstm.weight_hh_l{k}"]
-        bias = params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"]
         hidden = w_hh.shape[1]
-        zx = seq @ w_ih.T + bias
-        h = np.zeros((batch, hidden), dtype=zx.dtype)
-        c = np.zeros((batch, hidden), dtype=zx.dtype)
-        hs = np.empty((batch, steps, hidden), dtype=zx.dtype)
-        gates = np.empty((batch, steps, 4 * hidden), dtype=zx.dtype) if keep else None
-        cs = np.empty((batch, steps + 1, hidden), dtype=zx.dtype) if keep else None
-        if keep:
-            cs[:, 0] = 0.0
+        sv = _gate_scale(hidden, dtype)
+        bias = params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"]
+        zx = ((seq.reshape(steps * batch, -1) @ w_ih.T + bias) * sv).reshape(steps, batch, 4 * hidden)
+        w_hh_s = np.ascontiguousarray((w_hh * sv[:, None]).T)
+        h = np.zeros((batch, hidden), dtype=dtype)
+        c = np.zeros((batch, hidden), dtype=dtype)
+        hs = np.empty((steps, batch, hidden), dtype=dtype)
+        acts = np.empty((steps, batch, 4 * hidden), dtype=dtype) if keep else None
+        cs = np.zeros((steps + 1, batch, hidden), dtype=dtype) if keep else None
         for t in range(steps):
-            z = zx[:, t] + h @ w_hh.T
-            i = _sigmoid(z[:, :hidden])
-            f = _sigmoid(z[:, hidden : 2 * hidden])
-            g = np.tanh(z[:, 2 * hidden : 3 * hidden])
-            o = _sigmoid(z[:, 3 * hidden :])
-            c = f * c + i * g
-            h = o * np.tanh(c)
-            hs[:, t] = h
+            z = zx[t]
+            z += h @ w_hh_s
+            gate = acts[t] if keep else np.empty_like(z)
+            np.tanh(z, out=z)
+            np.multiply(z, sv, out=gate)
+            gate += sv
+            gate[:, 2 * hidden : 3 * hidden] = z[:, 2 * hidden : 3 * hidden]
+            c = gate[:, hidden : 2 * hidden] * c
+            c += gate[:, :hidden] * gate[:, 2 * hidden : 3 * hidden]
+            np.multiply(gate[:, 3 * hidden :], np.tanh(c), out=hs[t])
+            h = hs[t]
             if keep:
-                gates[:, t] = np.concatenate([i, f, g, o], axis=1)
-                cs[:, t + 1] = c
+                cs[t + 1] = c
         if keep:
-            caches.append((seq, hs, gates, cs))
+            caches.append((seq, hs, acts, cs))
         seq = hs
-    y = seq[:, -1] @ params["fc.weight"].T + params["fc.bias"]
+    y = seq[-1] @ params["fc.weight"].T + params["fc.bias"]
     y = y[:, 0]
     if keep:
         return y, caches
@@ -109,52 +118,59 @@ def backward(params: Mapping[str, np.ndarray], caches, dy: np.ndarray, num_layer
     """Gradients of a loss with d(loss)/d(output) = ``dy`` (shape (batch,))."""
     grads: dict[str, np.ndarray] = {}
     top_h = caches[-1][1]
-    batch, steps, hidden = top_h.shape
-    grads["fc.weight"] = (dy[:, None] * top_h[:, -1]).sum(axis=0, keepdims=True)
-    grads["fc.bias"] = np.array([dy.sum()], dtype=top_h.dtype)
+    dtype = top_h.dtype
+    dy = dy.astype(dtype, copy=False)
+    steps, batch, hidden = top_h.shape
+    grads["fc.weight"] = (dy[:, None] * top_h[-1]).sum(axis=0, keepdims=True)
+    grads["fc.bias"] = np.array([dy.sum()], dtype=dtype)
     d_out = np.zeros_like(top_h)
-    d_out[:, -1] = dy[:, None] * params["fc.weight"][0]
+    d_out[-1] = dy[:, None] * params["fc.weight"][0]
     for k in reversed(range(num_layers)):
-        seq, hs, gates, cs = caches[k]
+        seq, hs, acts, cs = caches[k]
         w_ih = params[f"lstm.weight_ih_l{k}"]
         w_hh = params[f"lstm.weight_hh_l{k}"]
-        dz_all = np.empty((batch, steps, 4 * hidden), dtype=hs.dtype)
-        dh_next = np.zeros((batch, hidden), dtype=hs.dtype)
-        dc_next = np.zeros((batch, hidden), dtype=hs.dtype)
+        deriv = acts * (1.0 - acts)
+        g_all = acts[:, :, 2 * hidden : 3 * hidden]
+        deriv[:, :, 2 * hidden : 3 * hidden] = 1.0 - g_all * g_all
+        tanh_c = np.tanh(cs[1:])
+        dz_all = np.empty((steps, batch, 4 * hidden), dtype=dtype)
+        dh_next = np.zeros((batch, hidden), dtype=dtype)
+        dc_next = np.zeros((batch, hidden), dtype=dtype)
         for t in reversed(range(steps)):
-            i = gates[:, t, :hidden]
-            f = gates[:, t, hidden : 2 * hidden]
-            g = gates[:, t, 2 * hidden : 3 * hidden]
-            o = gates[:, t, 3 * hidden :]
-            c = cs[:, t + 1]
-            c_prev = cs[:, t]
-            tc = np.tanh(c)
-            dh = d_out[:, t] + dh_next
-            do = dh * tc
-            dc = dc_next + dh * o * (1.0 - tc * tc)
-            di = dc * g
-            dg = dc * i
-            df = dc * c_prev
-            dc_next = dc * f
-            dz = np.concatenate([di * i * (1.0 - i), df * f * (1.0 - f), dg * (1.0 - g * g), do * o * (1.0 - o)], axis=1)
-            dz_all[:, t] = dz
+            gate = acts[t]
+            tc = tanh_c[t]
+            dh = d_out[t] + dh_next
+            dc = dh * gate[:, 3 * hidden :]
+            dc *= 1.0 - tc * tc
+            dc += dc_next
+            dz = dz_all[t]
+            np.multiply(dc, gate[:, 2 * hidden : 3 * hidden], out=dz[:, :hidden])
+            np.multiply(dc, cs[t], out=dz[:, hidden : 2 * hidden])
+            np.multiply(dc, gate[:, :hidden], out=dz[:, 2 * hidden : 3 * hidden])
+            np.multiply(dh, tc, out=dz[:, 3 * hidden :])
+            dz *= deriv[t]
+            dc_next = dc * gate[:, hidden : 2 * hidden]
             dh_next = dz @ w_hh
-        h_prev = np.concatenate([np.zeros((batch, 1, hidden), dtype=hs.dtype), hs[:, :-1]], axis=1)
-        flat_dz = dz_all.reshape(batch * steps, 4 * hidden)
-        grads[f"lstm.weight_ih_l{k}"] = flat_dz.T @ seq.reshape(batch * steps, -1)
-        grads[f"lstm.weight_hh_l{k}"] = flat_dz.T @ h_prev.reshape(batch * steps, hidden)
+        h_prev = np.concatenate([np.zeros((1, batch, hidden), dtype=dtype), hs[:-1]], axis=0)
+        flat_dz = dz_all.reshape(steps * batch, 4 * hidden)
+        grads[f"lstm.weight_ih_l{k}"] = flat_dz.T @ seq.reshape(steps * batch, -1)
+        grads[f"lstm.weight_hh_l{k}"] = flat_dz.T @ h_prev.reshape(steps * batch, hidden)
         db = flat_dz.sum(axis=0)
         grads[f"lstm.bias_ih_l{k}"] = db
         grads[f"lstm.bias_hh_l{k}"] = db.copy()
         if k > 0:
-            d_out = dz_all @ w_ih
+            d_out = (flat_dz @ w_ih).reshape(steps, batch, -1)
     return grads
 
 
+def as_float64(params: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
+
+
 def mse_grad(y: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared error and its gradient with respect to ``y``."""
-    diff = y - target
-    return float(np.mean(diff * diff)), 2.0 * diff / diff.shape[0]
+    diff = y - target.astype(y.dtype, copy=False)
+    return float(np.mean(diff * diff)), (2.0 / diff.shape[0]) * diff
 
 
 class Adam:
@@ -178,7 +194,7 @@ class Adam:
             m += (1.0 - self.b1) * g
             v *= self.b2
             v += (1.0 - self.b2) * g * g
-            params[name] -= lr * (m / c1) / (np.sqrt(v / c2) + self.eps)
+            params[name] -= (lr / c1) * m / (np.sqrt(v / c2) + self.eps)
 
 
 def step_lr(lr: float, epoch: int, step_size: int, gamma: float) -> float:
@@ -218,15 +234,19 @@ def fit(
     rng: np.random.Generator,
     params: dict[str, np.ndarray] | None = None,
     shuffle: bool = True,
+    dtype=np.float32,
 ):
     """Mini-batch Adam on MSE with a step schedule, validating after every epoch.
 
     Returns ``(params, history)`` where history holds per-epoch ``lr``, ``val_loss``
     (plain MSE on the validation rows), ``val_batch_loss`` (mean of batch means) and the
-    per-batch training losses of every epoch.
+    per-batch training losses of every epoch. Training runs in ``dtype`` (32-bit by
+    default, like the stored weights); validation runs in 64-bit on those weights.
     """
     if params is None:
-        params = init_params(rng, hidden, num_layers)
+        params = init_params(rng, hidden, num_layers, dtype=dtype)
+    x_train = x_train.astype(dtype)
+    y_train = y_train.astype(dtype)
     opt = Adam(params)
     history = {"lr": [], "val_loss": [], "val_batch_loss": [], "train_batch_loss": []}
     n = len(x_train)
@@ -241,7 +261,7 @@ def fit(
             grads = backward(params, caches, dy, num_layers)
             opt.step(params, grads, rate)
             losses.append(loss)
-        mse, batch_mse = batch_mean_mse(params, x_valid, y_valid, num_layers, batch_size)
+        mse, batch_mse = batch_mean_mse(as_float64(params), x_valid, y_valid, num_layers, batch_size)
         history["lr"].append(rate)
         history["val_loss"].append(mse)
         history["val_batch_loss"].append(batch_mse)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.functions import lstm
+from isotherm.functions.blas import limit_blas_threads
 
 
 def required_tensors(config: Column | str = "config") -> Column:
@@ -154,6 +155,7 @@ def _unscale(y: np.ndarray, b) -> np.ndarray:
 
 
 def _predict_group(wdf: pd.DataFrame, mdf: pd.DataFrame, id_cols: Sequence[str], horizon: int) -> pd.DataFrame:
+    limit_blas_threads()
     cols = [*id_cols, "run_id", "step", "scaled_output", "prediction"]
     if wdf.empty or mdf.empty:
         return pd.DataFrame({c: [] for c in cols})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 
@@ -56,3 +57,24 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path for tables this library writes: ``spark.isotherm.work.dir`` or below the checkpoint folder."""
     root = spark.conf.get(WORK_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "isotherm")
     return os.path.join(root, *parts)
+
+
+@contextlib.contextmanager
+def scoped_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the actions run inside the block, then restore them."""
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Rows holding model tensors can be megabytes each; the vectorized reader would buffer
+# thousands of them per batch, so such tables are read row by row.
+LARGE_ROW_READ = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
