@@ -213,6 +213,23 @@ def file_forecasts_frame(files: DataFrame, models: DataFrame, runs: DataFrame) -
     return scored.select("file_path", F.when(F.col("error").isNull(), F.col("forecast")).alias("forecast"), message.alias("message"), "error")
 
 
+def run_scheduled_file_forecasts(spark: SparkSession, inbox: str, tables_dir: str, out: str) -> DataFrame:
+    """The scheduled job: read every inbox file, forecast with the general model, write one message file per input.
+
+    Results go to ``out/results`` and messages to ``out/messages/source_file=<path>``;
+    a rerun overwrites both.
+    """
+    from isotherm.streaming.jobs import write_messages
+
+    files = rq.read_inbox(spark, inbox)
+    results = file_forecasts_frame(files, _models(spark, tables_dir), read_table(spark, tables_dir, "runs"))
+    results_path = f"{out.rstrip('/')}/results"
+    results.write.mode("overwrite").parquet(results_path)
+    written = spark.read.parquet(results_path)
+    write_messages(written, f"{out.rstrip('/')}/messages")
+    return written.select("file_path", "forecast", "message", "error")
+
+
 def score_new_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A last-30-days extract scored with stored scalers and serving models, no refit."""
     daily = load_daily(spark, tables_dir).where(F.col("day").between(F.lit(NEW_DATA_START).cast("date"), F.lit(NEW_DATA_END).cast("date")))

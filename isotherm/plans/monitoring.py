@@ -88,3 +88,16 @@ SELECT instance, client_ip, make_timestamptz(epoch_us(ts) // 3600000000 * 360000
        count(*) AS requests, count(*) FILTER (WHERE status <> 200) AS failed, avg({_DUR_SQL}) AS mean_runtime_s
 FROM ({_DISTINCT_LOG_SQL}) x WHERE handler = '/predict' GROUP BY ALL
 """
+
+METRIC_SNAPSHOTS_SQL = f"""
+WITH m AS ({REQUEST_MEASURES_SQL}),
+w AS (SELECT instance, make_timestamptz(epoch_us(ts) // 10000000 * 10000000) AS window_start,
+             make_timestamptz(epoch_us(ts) // 10000000 * 10000000 + 10000000) AS window_end,
+             count(*) AS requests, arg_max(cpu_percent, (ts, request_id)) AS cpu_percent,
+             arg_max(memory_percent, (ts, request_id)) AS memory_percent, arg_max(runtime_s, (ts, request_id)) AS runtime_s
+      FROM m GROUP BY instance, epoch_us(ts) // 10000000)
+SELECT instance, window_start, window_end, requests,
+       CAST(sum(requests) OVER (PARTITION BY instance ORDER BY window_start) AS BIGINT) AS requests_total,
+       cpu_percent, memory_percent, runtime_s
+FROM w
+"""

@@ -373,3 +373,15 @@ SELECT station_id, max(day) AS last_day, list(value ORDER BY day) AS window,
 FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day DESC) AS r FROM ({rd.DAILY_SERIES_SQL}) d) x
 WHERE r <= {N_LAGS} GROUP BY station_id
 """
+
+
+def upsert_daily_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated table built from readings landed before 2023-07-01 UTC, then merged month by month."""
+    import datetime as dt
+
+    from isotherm.sources.curation import upsert_daily_readings
+
+    start = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+    return upsert_daily_readings(
+        spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), work_path(spark, "upsert_daily_readings"), start
+    )
