@@ -76,7 +76,7 @@ def chrono_split(samples: DataFrame, keys: Sequence[str] = ("station_id",), ts:
     """
     w = _window(keys, ts)
     n_rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    staged = samples.withColumn("idx", F.row_number().over(w) - 1).withColumn("_n", n_rows)
+    staged = samples.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint")).withColumn("_n", n_rows)
     cut1 = F.floor(F.lit(float(f1)) * F.col("_n"))
     cut2 = F.floor(F.lit(float(f2)) * F.col("_n"))
     split = F.when(F.col("idx") < cut1, F.lit("train")).when(F.col("idx") < cut2, F.lit("test")).otherwise(F.lit("val"))
