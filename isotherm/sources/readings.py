@@ -31,7 +31,8 @@ def reading_day(raw: Column | str = "datetime") -> Column:
 
 
 def _known_stations(stations: DataFrame) -> DataFrame:
-    return stations.select(F.col("station_id").alias("_known_id")).distinct()
+    # station_id is unique in the stations table, so no dedup step is needed.
+    return stations.select(F.col("station_id").alias("_known_id"))
 
 
 def valid_readings(readings: DataFrame, stations: DataFrame, columns: list[str] | None = None) -> DataFrame:
