@@ -71,7 +71,7 @@ def lstm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_max = _max_steps(meta, "n")
     samples = _samples_for_models(load_daily(spark, tables_dir), meta, n_max)
     scored = mdl.score_windows(samples, station_models, ["station_id", "day"])
-    return scored.join(samples.select("run_id", "station_id", "day", "label"), ["run_id", "station_id", "day"])
+    return scored.join(samples.select("run_id", "station_id", "day", "label", "features"), ["run_id", "station_id", "day"])
 
 
 def lstm_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def _split_fractions(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", F.when(ok, f1).alias("_f1"), F.when(ok, f2).alias("_f2"))
 
 
-def backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backtest_job(spark: SparkSession, tables_dir: str, keep_features: bool = False) -> DataFrame:
     """Per-station model predictions over history, labelled by the run's split, in degrees."""
     preds = lstm_predictions(spark, tables_dir)
     fr = _split_fractions(read_table(spark, tables_dir, "runs"))
@@ -99,6 +99,7 @@ def backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("prediction").alias("predicted"),
         F.coalesce("_f1", F.lit(DEFAULT_SPLIT[0])).alias("f1"),
         F.coalesce("_f2", F.lit(DEFAULT_SPLIT[1])).alias("f2"),
+        "features",
     )
     from pyspark.sql import Window
 
@@ -110,7 +111,8 @@ def backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("_idx") < F.floor(F.col("f2") * F.col("_n")), F.lit("test"))
         .otherwise(F.lit("val"))
     )
-    return staged.select("run_id", "station_id", "day", split.alias("split"), "actual", "predicted")
+    extra = ["features"] if keep_features else []
+    return staged.select("run_id", "station_id", "day", split.alias("split"), "actual", "predicted", *extra)
 
 
 def model_holdout_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +121,27 @@ def model_holdout_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errs.select("run_id", "station_id", "split", "n_rows", "mae", "bias", "rmse")
 
 
+def forecast_skill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored per-station model against two baselines on the same samples and splits.
+
+    Per (run_id, station_id, split): n_rows, the model's MAE, the MAE of the last-value
+    forecast and of the window-mean forecast (all in degrees), and
+    skill = 1 - model_mae / last_value_mae (positive when the model beats persistence;
+    null when persistence is exact).
+    """
+    bt = backtest_job(spark, tables_dir, keep_features=True)
+    last = F.element_at("features", -1)
+    mean = F.aggregate("features", F.lit(0.0), lambda acc, v: acc + v) / F.size("features")
+    agg = bt.groupBy("run_id", "station_id", "split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model_mae"),
+        F.avg(F.abs(last - F.col("actual"))).alias("last_value_mae"),
+        F.avg(F.abs(mean - F.col("actual"))).alias("window_mean_mae"),
+    )
+    skill = F.when(F.col("last_value_mae") > 0, 1 - F.col("model_mae") / F.col("last_value_mae"))
+    return agg.withColumn("skill", skill)
+
+
 def _next_day_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: its serving model, the latest window of that model's length, and the error if any."""
     serving = mdl.select_serving_models(_models(spark, tables_dir), read_table(spark, tables_dir, "runs"))

@@ -125,3 +125,15 @@ def test_score_requests_errors(spark, sf001):
     for r in rows:
         assert (r.error is None) == (r.forecast is not None) == (r.response is not None)
         assert r.error in (None, "non_numeric", "non_finite", "no_model", "bad_model", "wrong_length")
+
+
+def test_forecast_skill_agrees_with_holdout_errors(spark, sf001):
+    skill = {(r.run_id, r.station_id, r.split): r for r in FC.forecast_skill_job(spark, sf001).collect()}
+    holdout = {(r.run_id, r.station_id, r.split): r for r in FC.model_holdout_errors_job(spark, sf001).collect()}
+    assert skill.keys() == holdout.keys()
+    for k, h in holdout.items():
+        s = skill[k]
+        assert s.n_rows == h.n_rows
+        assert s.model_mae == pytest.approx(h.mae, rel=1e-12)
+        if s.last_value_mae:
+            assert s.skill == pytest.approx(1 - s.model_mae / s.last_value_mae)
