@@ -200,6 +200,7 @@ def score_windows(
     features: str = "features",
     horizon: int = 1,
     rows_per_task: int = 200_000,
+    passthrough: Sequence[str] = (),
 ) -> DataFrame:
     """One-step (or ``horizon``-step recursive) forecasts of every window with its model.
 
@@ -208,14 +209,17 @@ def score_windows(
     ``lag_(n+1-j)``, or ``all``), run through the LSTM in double precision, and unscaled
     with the ``value`` entry. For ``horizon`` > 1 each prediction is appended to the
     window (dropping the oldest value) and the next step is predicted from it.
-    Returns ``id_cols, run_id, step, scaled_output, prediction``.
+    Returns ``id_cols, passthrough, run_id, step, scaled_output, prediction``; the
+    ``passthrough`` columns ride along unchanged, so callers need no join back.
     """
-    id_cols = list(id_cols)
+    keys = list(id_cols)
+    carried = [c for c in passthrough if c not in keys]
+    id_cols = keys + carried
     # Fresh column identities: windows and models often derive from the same models table.
     staged = windows.select(F.col("run_id").alias("run_id"), *[F.col(c).alias(c) for c in id_cols], F.col(features).alias("features"))
     counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
     buckets = counts.select("run_id", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias("_buckets"))
-    spread = staged.join(buckets, "run_id").withColumn("_bucket", F.pmod(F.xxhash64(*id_cols), F.col("_buckets")).cast("int")).drop("_buckets")
+    spread = staged.join(buckets, "run_id").withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.col("_buckets")).cast("int")).drop("_buckets")
     model_rows = flat_models(models).select(*[F.col(c).alias(c) for c in flat_models(models).columns]).join(buckets, "run_id").withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
 
     id_fields = [f for f in spread.schema.fields if f.name in id_cols]

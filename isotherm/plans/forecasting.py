@@ -70,8 +70,10 @@ def lstm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta = station_models.select("run_id", F.col("series_id").alias("station_id"), F.col("config.n_steps").alias("n"))
     n_max = _max_steps(meta, "n")
     samples = _samples_for_models(load_daily(spark, tables_dir), meta, n_max)
-    scored = mdl.score_windows(samples, station_models, ["station_id", "day"])
-    return scored.join(samples.select("run_id", "station_id", "day", "label", "features"), ["run_id", "station_id", "day"])
+    last = F.element_at("features", -1)
+    mean = F.aggregate("features", F.lit(0.0), lambda acc, v: acc + v) / F.size("features")
+    staged = samples.withColumn("last_value", last).withColumn("window_mean", mean)
+    return mdl.score_windows(staged, station_models, ["station_id", "day"], passthrough=["label", "last_value", "window_mean"])
 
 
 def lstm_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def backtest_job(spark: SparkSession, tables_dir: str, keep_features: bool = Fal
         F.col("prediction").alias("predicted"),
         F.coalesce("_f1", F.lit(DEFAULT_SPLIT[0])).alias("f1"),
         F.coalesce("_f2", F.lit(DEFAULT_SPLIT[1])).alias("f2"),
-        "features",
+        "last_value",
+        "window_mean",
     )
     from pyspark.sql import Window
 
@@ -111,7 +114,7 @@ def backtest_job(spark: SparkSession, tables_dir: str, keep_features: bool = Fal
         .when(F.col("_idx") < F.floor(F.col("f2") * F.col("_n")), F.lit("test"))
         .otherwise(F.lit("val"))
     )
-    extra = ["features"] if keep_features else []
+    extra = ["last_value", "window_mean"] if keep_features else []
     return staged.select("run_id", "station_id", "day", split.alias("split"), "actual", "predicted", *extra)
 
 
@@ -130,13 +133,11 @@ def forecast_skill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     null when persistence is exact).
     """
     bt = backtest_job(spark, tables_dir, keep_features=True)
-    last = F.element_at("features", -1)
-    mean = F.aggregate("features", F.lit(0.0), lambda acc, v: acc + v) / F.size("features")
     agg = bt.groupBy("run_id", "station_id", "split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model_mae"),
-        F.avg(F.abs(last - F.col("actual"))).alias("last_value_mae"),
-        F.avg(F.abs(mean - F.col("actual"))).alias("window_mean_mae"),
+        F.avg(F.abs(F.col("last_value") - F.col("actual"))).alias("last_value_mae"),
+        F.avg(F.abs(F.col("window_mean") - F.col("actual"))).alias("window_mean_mae"),
     )
     skill = F.when(F.col("last_value_mae") > 0, 1 - F.col("model_mae") / F.col("last_value_mae"))
     return agg.withColumn("skill", skill)
@@ -262,8 +263,7 @@ def score_new_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = mdl.serving_model_for(stations, serving).where(F.col("model_valid")).select("station_id", "run_id", F.col("n_steps").alias("n"))
     n_max = _max_steps(serving)
     samples = _samples_for_models(daily, chosen, n_max)
-    scored = mdl.score_windows(samples, models, ["station_id", "day"])
-    out = samples.select("station_id", "day", "run_id", F.col("label").alias("actual")).join(scored.select("station_id", "day", "prediction"), ["station_id", "day"])
+    out = mdl.score_windows(samples, models, ["station_id", "day"], passthrough=["label"]).withColumn("actual", F.col("label"))
     return out.select("station_id", "day", "run_id", "actual", F.col("prediction").alias("predicted"), F.abs(F.col("prediction") - F.col("actual")).alias("abs_error"))
 
 
