@@ -240,8 +240,8 @@ def fit(
 
     Returns ``(params, history)`` where history holds per-epoch ``lr``, ``val_loss``
     (plain MSE on the validation rows), ``val_batch_loss`` (mean of batch means) and the
-    per-batch training losses of every epoch. Training runs in ``dtype`` (32-bit by
-    default, like the stored weights); validation runs in 64-bit on those weights.
+    per-batch training losses of every epoch. Training and per-epoch validation run in
+    ``dtype`` (32-bit by default, like the stored weights).
     """
     if params is None:
         params = init_params(rng, hidden, num_layers, dtype=dtype)
@@ -261,7 +261,7 @@ def fit(
             grads = backward(params, caches, dy, num_layers)
             opt.step(params, grads, rate)
             losses.append(loss)
-        mse, batch_mse = batch_mean_mse(as_float64(params), x_valid, y_valid, num_layers, batch_size)
+        mse, batch_mse = batch_mean_mse(params, x_valid, y_valid, num_layers, batch_size)
         history["lr"].append(rate)
         history["val_loss"].append(mse)
         history["val_batch_loss"].append(batch_mse)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from isotherm.functions import lstm
 from isotherm.functions.blas import limit_blas_threads
+from isotherm.session import ship_package
 
 
 def required_tensors(config: Column | str = "config") -> Column:
@@ -212,6 +213,7 @@ def score_windows(
     Returns ``id_cols, passthrough, run_id, step, scaled_output, prediction``; the
     ``passthrough`` columns ride along unchanged, so callers need no join back.
     """
+    ship_package(windows.sparkSession)
     keys = list(id_cols)
     carried = [c for c in passthrough if c not in keys]
     id_cols = keys + carried

@@ -51,7 +51,7 @@ def request_errors_by_client_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def request_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each request's parse verdict beside the service's logged status and runtime."""
+    """Each request's parse result beside the service's logged status and runtime."""
     parsed = load_parsed_requests(spark, tables_dir).select("request_id", "client_ip", "error")
     log = read_table(spark, tables_dir, "request_log").where(F.col("handler") == "/predict").dropDuplicates(["request_id"])
     logged = log.select("request_id", F.col("status").alias("logged_status"), mon.duration_s().alias("runtime_s"))

@@ -78,3 +78,40 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]):
 # Rows holding model tensors can be megabytes each; the vectorized reader would buffer
 # thousands of them per batch, so such tables are read row by row.
 LARGE_ROW_READ = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in every Python worker (once per application).
+
+    The package is zipped and added with ``addPyFile``. On a cluster the zip is first
+    copied into the shared work folder, so executors fetch it from shared storage.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    import uuid
+    import zipfile
+
+    import isotherm
+
+    package_dir = os.path.dirname(os.path.abspath(isotherm.__file__))
+    parent = os.path.dirname(package_dir)
+    local = os.path.join(tempfile.mkdtemp(prefix="isotherm-pyfiles-"), "isotherm.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as archive:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    target = local
+    if not (sc.master or "").startswith("local"):
+        target = work_path(spark, "pyfiles", f"isotherm-{uuid.uuid4().hex}.zip")
+        jvm = sc._jvm
+        dest = jvm.org.apache.hadoop.fs.Path(target)
+        fs = dest.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(local), dest)
+    sc.addPyFile(target)
+    _shipped.add(sc.applicationId)

@@ -80,7 +80,7 @@ _NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)(e[+-]?[0-9]+)?$", re.I)
 _SPECIAL = re.compile(r"^[+-]?(nan|inf|infinity)$", re.I)
 
 
-def _reference_parse(text, n=7):
+def _plain_python_parse(text, n=7):
     tokens = [t.strip() for t in text.split(",")]
     if any(not (_NUM.match(t) or _SPECIAL.match(t)) for t in tokens):
         return len(tokens), None, "non_numeric"
@@ -96,11 +96,11 @@ TOKENS = ["24", "26.5", " 25", "23 ", "+1.5", "-2.5", ".5", "2.5e1", "1E-2", "na
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TOKENS), min_size=1, max_size=9).map(",".join), min_size=1, max_size=12))
-def test_parse_window_matches_reference(spark, texts):
+def test_parse_window_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.p for r in df.select("i", parse_window(F.col("t")).alias("p")).collect()}
     for i, t in enumerate(texts):
-        n, vals, err = _reference_parse(t)
+        n, vals, err = _plain_python_parse(t)
         p = got[i]
         assert (p.n_values, p.error) == (n, err), t
         if vals is None:
