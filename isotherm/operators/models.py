@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from isotherm.functions import lstm
 from isotherm.functions.blas import limit_blas_threads
-from isotherm.session import ship_package
+from isotherm.session import materialize, ship_package
 
 
 def required_tensors(config: Column | str = "config") -> Column:
@@ -202,6 +202,7 @@ def score_windows(
     horizon: int = 1,
     rows_per_task: int = 200_000,
     passthrough: Sequence[str] = (),
+    reuse_input: bool = True,
 ) -> DataFrame:
     """One-step (or ``horizon``-step recursive) forecasts of every window with its model.
 
@@ -211,7 +212,9 @@ def score_windows(
     with the ``value`` entry. For ``horizon`` > 1 each prediction is appended to the
     window (dropping the oldest value) and the next step is predicted from it.
     Returns ``id_cols, passthrough, run_id, step, scaled_output, prediction``; the
-    ``passthrough`` columns ride along unchanged, so callers need no join back.
+    ``passthrough`` columns ride along unchanged, so callers need no join back. With
+    ``reuse_input`` the windows are checkpointed first, because they are read twice
+    (counted per model, then scored); pass False when they are already cheap to read.
     """
     ship_package(windows.sparkSession)
     keys = list(id_cols)
@@ -219,6 +222,8 @@ def score_windows(
     id_cols = keys + carried
     # Fresh column identities: windows and models often derive from the same models table.
     staged = windows.select(F.col("run_id").alias("run_id"), *[F.col(c).alias(c) for c in id_cols], F.col(features).alias("features"))
+    if reuse_input:
+        staged = materialize(staged)
     counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
     buckets = counts.select("run_id", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias("_buckets"))
     spread = staged.join(buckets, "run_id").withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.col("_buckets")).cast("int")).drop("_buckets")

@@ -13,6 +13,7 @@ from isotherm.functions.formatting import forecast_message, forecast_response, t
 from isotherm.operators import errors, features, models as mdl
 from isotherm.operators import requests as rq
 from isotherm.plans.series import load_daily
+from isotherm.session import materialize
 from isotherm.sources.readings import station_key
 from isotherm.sources.tables import read_table
 
@@ -205,9 +206,9 @@ def score_parsed(parsed: DataFrame, serving: DataFrame, models: DataFrame, id_co
         .when(~F.col("model_valid"), F.lit("bad_model"))
         .when(F.size("values") != F.col("n_steps"), F.lit("wrong_length"))
     )
-    checked = chosen.withColumn("error", error)
+    checked = materialize(chosen.withColumn("error", error))
     ready = checked.where(F.col("error").isNull()).select("run_id", id_col, F.col("values").alias("features"))
-    scored = mdl.score_windows(ready, models, [id_col])
+    scored = mdl.score_windows(ready, models, [id_col], reuse_input=False)
     out = checked.join(scored.select(id_col, "prediction"), id_col, "left")
     return out.withColumn("forecast", F.col("prediction")).drop("prediction")
 

@@ -115,3 +115,14 @@ def ship_package(spark: SparkSession) -> None:
         fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(local), dest)
     sc.addPyFile(target)
     _shipped.add(sc.applicationId)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where one expensive input feeds several branches of a plan (for example
+    counting windows per model and then scoring them), so upstream scans and shuffles
+    run once, and a lost executor never forces them to be recomputed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
