@@ -27,8 +27,14 @@ def lag_features(series: DataFrame, keys: Sequence[str] = ("station_id",), ts: s
     """Add ``lag_1 .. lag_n``: the value of the i-th earlier row of the same series.
 
     Rows, not calendar days, are counted, so gaps are bridged; null and NaN are copied
-    as they are. All lags are computed by one window operator over one sort.
+    as they are. All lags are computed by one window operator over one sort. Without
+    keys (one long series) the lags are computed in overlapping blocks instead, so no
+    window runs over the whole table in one task.
     """
+    if not keys:
+        from isotherm.operators.long_series import lag_features_unkeyed
+
+        return lag_features_unkeyed(series, ts, value, n)
     w = _window(keys, ts)
     lags = [F.lag(value, i).over(w).alias(name) for i, name in enumerate(lag_names(n), start=1)]
     return series.select(*keys, ts, value, *lags)
@@ -72,8 +78,13 @@ def chrono_split(samples: DataFrame, keys: Sequence[str] = ("station_id",), ts:
 
     idx counts samples from 0 by time; with N samples the cuts are floor(f1 * N) and
     floor(f2 * N) in double arithmetic. Adds ``idx``, ``split`` and ``split_pos`` (the
-    0-based position inside its split).
+    0-based position inside its split). Without keys the positions come from a global
+    index built from per-bucket counts instead of a single-partition window.
     """
+    if not keys:
+        from isotherm.operators.long_series import chrono_split_unkeyed
+
+        return chrono_split_unkeyed(samples, ts, f1, f2)
     w = _window(keys, ts)
     n_rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     staged = samples.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint")).withColumn("_n", n_rows)

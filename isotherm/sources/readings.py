@@ -151,3 +151,14 @@ WHERE NOT coalesce(regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), fa
    OR try_strptime(datetime, '%Y-%m-%d') IS NULL
    OR upper(regexp_replace(station_id, '^\\s+|\\s+$', '', 'g')) NOT IN (SELECT station_id FROM stations)
 """
+
+
+def extract_series(raw: DataFrame, date_col: str = "datetime", value_col: str = "temp", keys: list[str] | None = None, lenient: bool = False) -> DataFrame:
+    """``keys..., day, value`` from an export: the date read as ``yyyy-MM-dd`` and the value as a double.
+
+    A date that is not a real ``yyyy-MM-dd`` day raises an error, or becomes null when
+    ``lenient``; other columns are dropped.
+    """
+    text = F.col(date_col).cast("string")
+    day = reading_day(text) if lenient else F.to_date(text, "yyyy-MM-dd")
+    return raw.select(*(keys or []), day.alias("day"), F.col(value_col).cast("double").alias("value"))

@@ -165,3 +165,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the service's tables from ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a CSV export with a header line.
+
+    With ``schema`` the columns are declared (the right choice for production loads);
+    without it types are inferred from the data, which costs an extra pass.
+    """
+    reader = spark.read.option("header", "true")
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)
