@@ -129,9 +129,10 @@ def train_global_job(spark: SparkSession, tables_dir: str, config_name: str = "C
     idx = F.row_number().over(w) - 1
     staged = complete.select(*KEYS, "day", feats.alias("features"), scale("value", bounds["min_value"], bounds["max_value"]).alias("label"), idx.alias("_i"), n.alias("_n"))
     split = F.when(F.col("_i") < F.floor(F.lit(float(cfg["f1"])) * F.col("_n")), "train").when(F.col("_i") < F.floor(F.lit(float(cfg["f2"])) * F.col("_n")), "test").otherwise("val")
-    sharded = staged.select(*KEYS, "day", split.alias("split"), "features", "label", F.pmod(F.xxhash64("station_id", "day"), F.lit(shards)).cast("int").alias("shard"))
+    sharded = staged.select(*KEYS, "day", split.alias("split"), "features", "label")
     samples_path = work_path(spark, "train_global", "samples")
-    sharded.repartition(shards, "shard").write.mode("overwrite").parquet(samples_path)
+    # Hashing on (station, day) spreads samples evenly over the files, whatever a station's size.
+    sharded.repartition(shards, "station_id", "day").write.mode("overwrite").parquet(samples_path)
     params, history, batch_losses = training.train_global(spark, samples_path, cfg, int(cfg["seed"]))
     run_id = lstm_run_id(config_name)
     flat = lstm.params_to_flat(params)
