@@ -1,9 +1,10 @@
 """Incremental upkeep of the curated daily readings table.
 
-The target is a sequence of versions ``version=<n>``: merging a batch reads the current
-version and writes the next, so a failed merge never leaves a half-written table and the
-lineage of every merge is cut at a written table. A small state table remembers the
-last merged ``ingested_at`` and the current version, so a restart continues after it.
+The target is versioned by month: merging a batch reads the months of ``day`` it touches
+and writes them as the next version, so a failed merge never leaves a half-written
+table, untouched months are never rewritten, and the lineage of every merge is cut at a
+written table. A small state table remembers the last merged ``ingested_at`` and the
+current version, so a restart continues after it.
 Merging is ``max`` of the revision order (latest ``ingested_at``, then greatest
 ``temp`` with NaN above numbers and null below), which is associative and idempotent:
 merging a batch again leaves the target unchanged.
@@ -42,7 +43,12 @@ def merge_batch(target: DataFrame, batch_valid: DataFrame) -> DataFrame:
 
 
 class CuratedTable:
-    """The persistent curated table with its merge state."""
+    """The persistent curated table: month folders written by versions, a manifest and a state.
+
+    Data of calendar month ``ym`` (year * 100 + month of ``day``) as of version ``k``
+    lives in ``data/v=<k>/ym=<ym>``. The manifest of version ``k`` maps every month to
+    the version holding it, so a merge rewrites only the months its batch touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -56,14 +62,47 @@ class CuratedTable:
         row = self.spark.read.parquet(self.state_path).orderBy(F.col("version").desc()).first()
         return (int(row.version), int(row.merged_until_us)) if row else None
 
+    def _manifest(self, version: int) -> dict[int, int]:
+        rows = self.spark.read.parquet(os.path.join(self.path, "manifest", f"v={version}")).collect()
+        return {int(r.ym): int(r.version) for r in rows}
+
+    def read_months(self, version: int, months: list[int] | None = None) -> DataFrame:
+        manifest = self._manifest(version)
+        wanted = manifest if months is None else {m: manifest[m] for m in months if m in manifest}
+        paths = [os.path.join(self.path, "data", f"v={v}", f"ym={m}") for m, v in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], _CURATED_DDL)
+        return self.spark.read.schema(_CURATED_DDL).parquet(*paths).select(*rd.CURATED_COLUMNS)
+
     def current(self) -> DataFrame:
         version, _ = self.state()
-        return self.spark.read.parquet(os.path.join(self.path, f"version={version}")).select(*rd.CURATED_COLUMNS)
-
-    def commit(self, df: DataFrame, version: int, merged_until_us: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"version={version}"))
+        return self.read_months(version)
+
+    def commit(self, changed: DataFrame, version: int, months: list[int], merged_until_us: int) -> None:
+        """Write the rows of ``months`` as version ``version``, then its manifest, then the state."""
+        data = os.path.join(self.path, "data", f"v={version}")
+        changed.withColumn("ym", _month_key()).write.mode("overwrite").partitionBy("ym").parquet(data)
+        previous = {} if version == 0 else self._manifest(version - 1)
+        manifest = {**previous, **{m: version for m in months}}
+        rows = [(m, v) for m, v in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, "ym int, version int").write.mode("overwrite").parquet(os.path.join(self.path, "manifest", f"v={version}"))
         entry = self.spark.createDataFrame([(version, merged_until_us)], "version int, merged_until_us long")
-        entry.write.mode("overwrite").parquet(os.path.join(self.path, "state", f"v={version}"))
+        entry.write.mode("overwrite").parquet(os.path.join(self.state_path, f"v={version}"))
+
+
+_CURATED_DDL = (
+    "station_id string, day date, temp double, tempmax double, tempmin double, humidity double, precip double, "
+    "conditions string, ingested_at timestamp"
+)
+
+
+def _month_key():
+    return (F.year("day") * 100 + F.month("day")).cast("int")
+
+
+def _months(df: DataFrame) -> list[int]:
+    """Distinct calendar months of ``day`` (at most a few hundred values)."""
+    return sorted(int(r.ym) for r in df.select(_month_key().alias("ym")).distinct().collect())
 
 
 def upsert_daily_readings(
@@ -76,8 +115,9 @@ def upsert_daily_readings(
 ) -> DataFrame:
     """Build the curated table from readings before ``initial_before``, then merge later rows batch by batch.
 
-    Batches are consecutive calendar months of ``ingested_at``. Rejected rows of every
-    batch go to ``<target>/quarantine/batch=<k>``. Returns the final curated table.
+    Batches are consecutive calendar months of ``ingested_at``. Each merge reads and
+    rewrites only the months of ``day`` its batch touches. Rejected rows of every batch
+    go to ``<target>/quarantine/batch=<k>``. Returns the final curated table.
     """
     table = CuratedTable(spark, target_path)
     quarantine = os.path.join(target_path, "quarantine")
@@ -86,7 +126,9 @@ def upsert_daily_readings(
     if state is None:
         start = _micros(initial_before)
         first = readings.where(at < F.lit(start))
-        table.commit(rd.curated_readings(first, stations), 0, start)
+        initial = rd.curated_readings(first, stations).persist()
+        table.commit(initial, 0, _months(initial), start)
+        initial.unpersist()
         rd.quarantine_readings(first, stations).write.mode("overwrite").parquet(os.path.join(quarantine, "batch=0"))
         state = (0, start)
     version, cursor = state
@@ -94,10 +136,13 @@ def upsert_daily_readings(
     while last is not None and cursor <= last:
         end = _micros(_add_months(_from_micros(cursor), batch_months))
         batch = readings.where((at >= F.lit(cursor)) & (at < F.lit(end)))
+        valid = rd.valid_readings(batch, stations, rd.MEASURES + ["ingested_at"]).persist()
+        months = _months(valid)
+        merged = merge_batch(table.read_months(version, months), valid)
+        rd.quarantine_readings(batch, stations).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={version + 1}"))
+        table.commit(merged, version + 1, months, end)
+        valid.unpersist()
         version += 1
-        merged = merge_batch(table.current(), rd.valid_readings(batch, stations, rd.MEASURES + ["ingested_at"]))
-        rd.quarantine_readings(batch, stations).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={version}"))
-        table.commit(merged, version, end)
         cursor = end
     return table.current()
 
