@@ -105,6 +105,23 @@ def _months(df: DataFrame) -> list[int]:
     return sorted(int(r.ym) for r in df.select(_month_key().alias("ym")).distinct().collect())
 
 
+def merge_micro_batch(spark: SparkSession, target_path: str, valid: DataFrame, batch_id: int) -> None:
+    """Merge one stream micro-batch of valid readings as version ``batch_id + 1``.
+
+    Version ``batch_id`` is the table after the previous batch (version 0 is empty), so a
+    retried batch rebuilds exactly the same version from the same input.
+    """
+    table = CuratedTable(spark, target_path)
+    if table.state() is None:
+        table.commit(spark.createDataFrame([], _CURATED_DDL), 0, [], 0)
+    base = int(batch_id)
+    valid = valid.persist()
+    months = _months(valid)
+    merged = merge_batch(table.read_months(base, months), valid)
+    table.commit(merged, base + 1, months, base + 1)
+    valid.unpersist()
+
+
 def upsert_daily_readings(
     spark: SparkSession,
     readings: DataFrame,
