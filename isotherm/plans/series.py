@@ -57,8 +57,8 @@ def ingest_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate readings, quarantine rejects and overwrite the curated table partitioned by year/month."""
     raw = read_table(spark, tables_dir, "readings")
     stations = read_table(spark, tables_dir, "stations")
-    rd.write_quarantine(rd.quarantine_readings(raw, stations), work_path(spark, "quarantine_readings"))
-    path = work_path(spark, "curated_readings")
+    rd.write_quarantine(rd.quarantine_readings(raw, stations), work_path(spark, "ingest_readings", "quarantine"))
+    path = work_path(spark, "ingest_readings", "curated")
     rd.write_curated(rd.curated_readings(raw, stations), path)
     return spark.read.parquet(path).select(*rd.CURATED_COLUMNS)
 
@@ -381,7 +381,9 @@ def upsert_daily_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
     from isotherm.sources.curation import upsert_daily_readings
 
+    import hashlib
+
     start = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
-    return upsert_daily_readings(
-        spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), work_path(spark, "upsert_daily_readings"), start
-    )
+    # The target persists across runs; one per input folder, so runs over other tables never mix.
+    target = work_path(spark, "upsert_daily_readings", hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+    return upsert_daily_readings(spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), target, start)
