@@ -9,6 +9,7 @@ the already-loaded library at run time, so the kernel is safe under any session.
 from __future__ import annotations
 
 import ctypes
+import importlib
 import os
 
 _SETTERS = (
@@ -40,9 +41,7 @@ def limit_blas_threads(n: int = 1) -> None:
     global _done
     if _done:
         return
-    import numpy
-
-    del numpy
+    importlib.import_module("numpy")  # maps the BLAS library into this process
 
     for path in _loaded_blas_paths():
         try:

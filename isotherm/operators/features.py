@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.operators import long_series
+
 
 def lag_names(n: int) -> list[str]:
     return [f"lag_{i}" for i in range(1, n + 1)]
@@ -32,9 +34,7 @@ def lag_features(series: DataFrame, keys: Sequence[str] = ("station_id",), ts: s
     window runs over the whole table in one task.
     """
     if not keys:
-        from isotherm.operators.long_series import lag_features_unkeyed
-
-        return lag_features_unkeyed(series, ts, value, n)
+        return long_series.lag_features_unkeyed(series, ts, value, n)
     w = _window(keys, ts)
     lags = [F.lag(value, i).over(w).alias(name) for i, name in enumerate(lag_names(n), start=1)]
     return series.select(*keys, ts, value, *lags)
@@ -82,9 +82,7 @@ def chrono_split(samples: DataFrame, keys: Sequence[str] = ("station_id",), ts:
     index built from per-bucket counts instead of a single-partition window.
     """
     if not keys:
-        from isotherm.operators.long_series import chrono_split_unkeyed
-
-        return chrono_split_unkeyed(samples, ts, f1, f2)
+        return long_series.chrono_split_unkeyed(samples, ts, f1, f2)
     w = _window(keys, ts)
     n_rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     staged = samples.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint")).withColumn("_n", n_rows)

@@ -6,7 +6,7 @@ and each model then takes the slice its own configuration needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.formatting import forecast_message, forecast_response, two_decimals
@@ -15,6 +15,7 @@ from isotherm.operators import requests as rq
 from isotherm.plans.series import load_daily
 from isotherm.session import materialize
 from isotherm.sources.readings import station_key
+from isotherm.sources.sinks import write_forecast_messages
 from isotherm.sources.tables import read_table
 
 DEFAULT_SPLIT = (0.7, 0.85)
@@ -105,8 +106,6 @@ def backtest_job(spark: SparkSession, tables_dir: str, keep_features: bool = Fal
         "last_value",
         "window_mean",
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("run_id", "station_id").orderBy("day")
     n = F.count(F.lit(1)).over(Window.partitionBy("run_id", "station_id"))
     staged = joined.withColumn("_idx", F.row_number().over(w) - 1).withColumn("_n", n)
@@ -244,14 +243,12 @@ def run_scheduled_file_forecasts(spark: SparkSession, inbox: str, tables_dir: st
     Results go to ``out/results`` and messages to ``out/messages/source_file=<path>``;
     a rerun overwrites both.
     """
-    from isotherm.streaming.jobs import write_messages
-
     files = rq.read_inbox(spark, inbox)
     results = file_forecasts_frame(files, _models(spark, tables_dir), read_table(spark, tables_dir, "runs"))
     results_path = f"{out.rstrip('/')}/results"
     results.write.mode("overwrite").parquet(results_path)
     written = spark.read.parquet(results_path)
-    write_messages(written, f"{out.rstrip('/')}/messages")
+    write_forecast_messages(written, f"{out.rstrip('/')}/messages")
     return written.select("file_path", "forecast", "message", "error")
 
 

@@ -7,12 +7,16 @@ and serve as independent checks.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.scaling import scale
 from isotherm.operators import errors, features, profiling, scalers
 from isotherm.session import work_path
+from isotherm.sources import curation
 from isotherm.sources import readings as rd
 from isotherm.sources.tables import read_table
 
@@ -377,13 +381,7 @@ WHERE r <= {N_LAGS} GROUP BY station_id
 
 def upsert_daily_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated table built from readings landed before 2023-07-01 UTC, then merged month by month."""
-    import datetime as dt
-
-    from isotherm.sources.curation import upsert_daily_readings
-
-    import hashlib
-
     start = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
     # The target persists across runs; one per input folder, so runs over other tables never mix.
     target = work_path(spark, "upsert_daily_readings", hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16])
-    return upsert_daily_readings(spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), target, start)
+    return curation.upsert_daily_readings(spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), target, start)

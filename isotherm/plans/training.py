@@ -8,6 +8,7 @@ another output.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -157,6 +158,4 @@ def train_global_job(spark: SparkSession, tables_dir: str, config_name: str = "C
 
 
 def lstm_run_id(name: str) -> str:
-    import hashlib
-
     return hashlib.md5(f"train_global|{name}".encode()).hexdigest()

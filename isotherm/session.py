@@ -5,9 +5,13 @@ from __future__ import annotations
 import contextlib
 import os
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+import isotherm
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -92,11 +96,6 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
-    import uuid
-    import zipfile
-
-    import isotherm
-
     package_dir = os.path.dirname(os.path.abspath(isotherm.__file__))
     parent = os.path.dirname(package_dir)
     local = os.path.join(tempfile.mkdtemp(prefix="isotherm-pyfiles-"), "isotherm.zip")
