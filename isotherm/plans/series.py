@@ -380,8 +380,10 @@ WHERE r <= {N_LAGS} GROUP BY station_id
 
 
 def upsert_daily_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated table built from readings landed before 2023-07-01 UTC, then merged month by month."""
+    """Curated table built from readings landed before 2023-07-01 UTC, then merged three months of arrivals at a time."""
     start = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
     # The target persists across runs; one per input folder, so runs over other tables never mix.
     target = work_path(spark, "upsert_daily_readings", hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16])
-    return curation.upsert_daily_readings(spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), target, start)
+    return curation.upsert_daily_readings(
+        spark, read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations"), target, start, batch_months=3
+    )
