@@ -93,9 +93,25 @@ def chrono_split(samples: DataFrame, keys: Sequence[str] = ("station_id",), ts:
     return staged.withColumn("split", split).withColumn("split_pos", F.col("idx") - start).drop("_n")
 
 
-def assign_batches(split_samples: DataFrame, batch_size: int = 64) -> DataFrame:
-    """Batches of ``batch_size`` in time order within each split; the last may be short."""
-    return split_samples.withColumn("batch", F.floor(F.col("split_pos") / F.lit(batch_size)).cast("bigint"))
+def assign_batches(
+    split_samples: DataFrame,
+    batch_size: int = 64,
+    keys: Sequence[str] = ("station_id",),
+    shuffle_seed: int | None = None,
+    epoch: int = 0,
+) -> DataFrame:
+    """Batches of ``batch_size`` within each split; the last batch of a split may be short.
+
+    In time order by default. With ``shuffle_seed`` the samples of each (series, split)
+    are ordered by a hash of (seed, epoch, series key, position) first, which gives a
+    different shuffle every epoch that does not depend on partitioning.
+    """
+    if shuffle_seed is None:
+        return split_samples.withColumn("batch", F.floor(F.col("split_pos") / F.lit(batch_size)).cast("bigint"))
+    order = F.md5(F.concat_ws("|", F.lit(str(shuffle_seed)), F.lit(str(epoch)), *[F.col(k).cast("string") for k in keys], F.col("idx").cast("string")))
+    w = Window.partitionBy(*keys, "split").orderBy(order)
+    pos = F.row_number().over(w) - 1
+    return split_samples.withColumn("batch", F.floor(pos / F.lit(batch_size)).cast("bigint"))
 
 
 def latest_window(series: DataFrame, keys: Sequence[str] = ("station_id",), ts: str = "day", value: str = "value", n: int = 7) -> DataFrame:

@@ -126,3 +126,23 @@ def test_constant_series_scales_to_lo_and_back(spark):
     assert (r.s, r.u) == (-1.0, 5.0)
 
 
+
+
+def test_shuffled_batches_are_a_seeded_partition_independent_permutation(spark):
+    rows = [("S1", BASE + dt.timedelta(days=d), float(d)) for d in range(150)]
+    df = features.chrono_split(spark.createDataFrame(rows, SERIES_SCHEMA), ["station_id"], "day", 0.7, 0.85)
+
+    def batches(frame, seed, epoch):
+        out = features.assign_batches(frame, 16, ["station_id"], shuffle_seed=seed, epoch=epoch)
+        return {r.day: (r.split, r.batch) for r in out.collect()}
+
+    a = batches(df, 5, 0)
+    assert a == batches(df.repartition(7), 5, 0)
+    assert a != batches(df, 5, 1)
+    for split in ("train", "test", "val"):
+        sizes = {}
+        for s, b in a.values():
+            if s == split:
+                sizes[b] = sizes.get(b, 0) + 1
+        full = sorted(sizes.values(), reverse=True)
+        assert all(x == 16 for x in full[:-1]) and 0 < full[-1] <= 16
