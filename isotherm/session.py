@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import io
 import os
 import tempfile
 import uuid
@@ -90,28 +91,36 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in every Python worker (once per application).
 
-    The package is zipped and added with ``addPyFile``. On a cluster the zip is first
-    copied into the shared work folder, so executors fetch it from shared storage.
+    The package is zipped in memory and added with ``addPyFile``: on a single machine
+    from a fresh local folder, on a cluster from the shared work folder, so executors
+    fetch it from shared storage.
     """
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(isotherm.__file__))
     parent = os.path.dirname(package_dir)
-    local = os.path.join(tempfile.mkdtemp(prefix="isotherm-pyfiles-"), "isotherm.zip")
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as archive:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for dirpath, _, files in os.walk(package_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     archive.write(full, os.path.relpath(full, parent))
-    target = local
-    if not (sc.master or "").startswith("local"):
+    payload = buffer.getvalue()
+    if (sc.master or "").startswith("local"):
+        target = os.path.join(tempfile.mkdtemp(prefix="isotherm-pyfiles-"), "isotherm.zip")
+        with open(target, "wb") as fh:
+            fh.write(payload)
+    else:
         target = work_path(spark, "pyfiles", f"isotherm-{uuid.uuid4().hex}.zip")
         jvm = sc._jvm
         dest = jvm.org.apache.hadoop.fs.Path(target)
-        fs = dest.getFileSystem(sc._jsc.hadoopConfiguration())
-        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(local), dest)
+        out = dest.getFileSystem(sc._jsc.hadoopConfiguration()).create(dest, True)
+        try:
+            out.write(bytearray(payload))
+        finally:
+            out.close()
     sc.addPyFile(target)
     _shipped.add(sc.applicationId)
 
