@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import near_duplicates, passages
+from isotherm.llm import fingerprints, mixing, near_duplicates, passages, sharding
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -23,3 +23,32 @@ def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 of their word pairs, and which of each stays."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, tables, "documents"), shingle_words=2)
     return groups.select("document.doc_id", "n_shingles", "component_id", "kept")
+
+
+def text_fingerprints_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, with their likeness."""
+    compared = fingerprints.compare_with_edits(_table(spark, tables, "documents"))
+    return compared.select(
+        "document.doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        "edited_contained",
+    )
+
+
+def source_mix_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix with source weights 5, 2, 1 takes."""
+    mixed = mixing.mix_sources(_table(spark, tables, "documents"))
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document lies on 16 shards, and where it would lie on 17."""
+    placed = sharding.place_documents(_table(spark, tables, "documents"), sharding.even_tree(16))
+    return placed.select(
+        "document.doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
