@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import fingerprints, mixing, near_duplicates, passages, sharding
+from isotherm.llm import (
+    fingerprints,
+    languages,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pages,
+    passages,
+    sharding,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -52,3 +63,42 @@ def document_shards_job(spark: SparkSession, tables: str) -> DataFrame:
     return placed.select(
         "document.doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def nearest_vectors_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = _table(spark, tables, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def _part_of(doc_id: str, parts: int):
+    """A part from 0 to ``parts`` - 1 that an id falls into, for holding documents out of training."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")), F.lit(0)) % parts
+
+
+def document_languages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, predicted by a network that has not seen the held-out quarter."""
+    docs = _table(spark, tables, "documents")
+    found = languages.identify_languages(docs, docs.filter(_part_of("doc_id", 4) != 2))
+    held_out = (_part_of("document.doc_id", 4) == 2).alias("held_out")
+    return found.select("document.doc_id", held_out, "lang_pred", "score")
+
+
+def document_toxicity_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of each document, scored by a model that has not seen the held-out fifth."""
+    labels = _table(spark, tables, "labels").filter(_part_of("doc_id", 5) != 0)
+    scored = toxicity.score_toxicity(_table(spark, tables, "documents"), labels)
+    held_out = (_part_of("document.doc_id", 5) == 0).alias("held_out")
+    return scored.select("document.doc_id", held_out, "score", "predicted")
+
+
+def packed_sequences_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, tables, "documents"), capacity=1024, end_id=2)
+
+
+def page_texts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    texts = pages.extract_main_text(_table(spark, tables, "pages"))
+    length = F.length("main_text").cast("long").alias("n_chars")
+    return texts.select("document.page_id", "document.url", F.col("main_text").alias("text"), length)
