@@ -110,19 +110,31 @@ def _marks(ordinary: list[list[bytes]], toxic: list[list[bytes]]) -> set[bytes]:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through (x, y), by Newton's method with a slight penalty."""
+    """Slope and offset of a logistic curve through (x, y), by damped Newton steps with a slight penalty."""
     x = np.stack([np.clip(x, -30, 30), np.ones(len(x))], axis=1)
-    w = np.array([1.0, 0.0])
+    start = np.array([1.0, 0.0])
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, x @ w).sum() - y @ (x @ w) + 0.05 * ((w - start) ** 2).sum())
+
+    w = start
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
-        slope = x.T @ (p - y) + 0.1 * (w - [1.0, 0.0])
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
-        w = np.clip(w, [0.05, -20.0], [5.0, 20.0])
+        p = 1 / (1 + np.exp(-(x @ w)))
+        slope = x.T @ (p - y) + 0.1 * (w - start)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+        if np.abs(step).max() < 1e-6:
+            break
     return float(w[0]), float(w[1])
 
 
-def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
-    """A model of labelled texts (1: toxic); None if one of the kinds is missing."""
+def fit(texts: list[str], labels: list[int], toxic_part: float | None = None) -> ToxicityModel | None:
+    """A model of labelled texts (1: toxic); None if one of the kinds is missing.
+
+    ``toxic_part`` is the part of toxic texts where the model is used, if the sample has another one.
+    """
     cut = [windows(t) for t in texts]
     toxic = [w for w, y in zip(cut, labels, strict=True) if y and w]
     ordinary = [w for w, y in zip(cut, labels, strict=True) if not y and w]
@@ -141,11 +153,14 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     evidence = np.log(1 - part + part * np.where(counts[0] + counts[1] > 0, likelier, 0.0)).astype(np.float32)
     known = Evidence(*dictionaries, evidence)
     sums = np.array([sum(map(known.__getitem__, w)) for w in cut])
-    return ToxicityModel(*dictionaries, evidence, *_logistic(sums, np.array(labels, dtype=float)))
+    slope, offset = _logistic(sums, np.array(labels, dtype=float))
+    if toxic_part:
+        offset += np.log(toxic_part / (1 - toxic_part)) - np.log(len(toxic) / len(ordinary))
+    return ToxicityModel(*dictionaries, evidence, slope, float(offset))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """Texts and toxic labels of a bounded sample, in an order drawn from their ids."""
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int], float | None]:
+    """Texts and toxic labels of a bounded sample, in an order drawn from their ids, and the toxic part of all."""
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     most = F.when(F.col("toxic") == 1, TOXIC_SAMPLE).otherwise(ORDINARY_SAMPLE)
     known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -157,7 +172,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list
     )
     rows = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
     rows.sort()
-    return [r.text for r in rows], [r.toxic for r in rows]
+    return [r.text for r in rows], [r.toxic for r in rows], known.agg(F.avg("toxic")).first()[0]
 
 
 def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
