@@ -105,20 +105,21 @@ def _months(df: DataFrame) -> list[int]:
     return sorted(int(r.ym) for r in df.select(_month_key().alias("ym")).distinct().collect())
 
 
-def merge_micro_batch(spark: SparkSession, target_path: str, valid: DataFrame, batch_id: int) -> None:
-    """Merge one stream micro-batch of valid readings as version ``batch_id + 1``.
+def merge_micro_batch(spark: SparkSession, target_path: str, valid: DataFrame) -> None:
+    """Merge one stream micro-batch of valid readings as the table's next version.
 
-    Version ``batch_id`` is the table after the previous batch (version 0 is empty), so a
-    retried batch rebuilds exactly the same version from the same input.
+    Versions follow the table, not the stream, so a stream with a new checkpoint goes on from what
+    is there. The latest revision of a reading wins, so merging a retried batch again changes
+    nothing, and a version that was not completed is not yet in use when it is written anew.
     """
     table = CuratedTable(spark, target_path)
     if table.state() is None:
         table.commit(spark.createDataFrame([], _CURATED_DDL), 0, [], 0)
-    base = int(batch_id)
+    version, merged_until = table.state()
     valid = valid.persist()
     months = _months(valid)
-    merged = merge_batch(table.read_months(base, months), valid)
-    table.commit(merged, base + 1, months, base + 1)
+    merged = merge_batch(table.read_months(version, months), valid)
+    table.commit(merged, version + 1, months, merged_until)
     valid.unpersist()
 
 
@@ -132,38 +133,49 @@ def upsert_daily_readings(
 ) -> DataFrame:
     """Build the curated table from readings before ``initial_before``, then merge later rows batch by batch.
 
-    Batches are consecutive calendar months of ``ingested_at``. Each merge reads and
+    Batches are calendar months of ``ingested_at``. The table remembers the last merged instant, so a
+    later run takes up every reading delivered since. Each merge reads and
     rewrites only the months of ``day`` its batch touches. Rejected rows of every batch
     go to ``<target>/quarantine/batch=<k>``. Returns the final curated table.
     """
     table = CuratedTable(spark, target_path)
     quarantine = os.path.join(target_path, "quarantine")
-    at = F.unix_micros("ingested_at")
+    at = F.col("ingested_at")
+    last_merged = F.unix_micros(F.max(at))
     state = table.state()
     if state is None:
         start = _micros(initial_before)
-        first = readings.where(at < F.lit(start))
+        first = readings.where(at < _instant(start))
         initial = rd.curated_readings(first, stations).persist()
-        table.commit(initial, 0, _months(initial), start)
+        merged_until = first.agg(last_merged).first()[0]
+        merged_until = start - 1 if merged_until is None else int(merged_until)
+        table.commit(initial, 0, _months(initial), merged_until)
         initial.unpersist()
         rd.quarantine_readings(first, stations).write.mode("overwrite").parquet(os.path.join(quarantine, "batch=0"))
-        state = (0, start)
-    version, cursor = state
-    last = readings.where(at >= F.lit(cursor)).agg(F.max(at)).first()[0]
-    while last is not None and cursor <= last:
-        end = _micros(_add_months(_from_micros(cursor), batch_months))
-        batch = readings.where((at >= F.lit(cursor)) & (at < F.lit(end)))
+        state = (0, merged_until)
+    version, merged_until = state
+    while True:
+        later = readings.where(at > _instant(merged_until))
+        following = later.agg(F.unix_micros(F.min(at))).first()[0]
+        if following is None:
+            break
+        batch = later.where(at < _instant(_micros(_add_months(_from_micros(int(following)), batch_months))))
         valid = rd.valid_readings(batch, stations, rd.MEASURES + ["ingested_at"]).persist()
         months = _months(valid)
         merged = merge_batch(table.read_months(version, months), valid)
         rd.quarantine_readings(batch, stations).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={version + 1}"))
-        table.commit(merged, version + 1, months, end)
+        merged_until = int(batch.agg(last_merged).first()[0])
+        table.commit(merged, version + 1, months, merged_until)
         valid.unpersist()
         version += 1
-        cursor = end
     return table.current()
 
 
+def _instant(us: int):
+    """A timestamp literal, which scans can compare with their column statistics."""
+    return F.timestamp_micros(F.lit(us))
+
+
 def _micros(t: dt.datetime) -> int:
     if t.tzinfo is None:
         raise ValueError("a time zone is required")

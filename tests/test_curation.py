@@ -38,3 +38,21 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf001):
     once = curation.merge_batch(base, batch)
     twice = curation.merge_batch(once, batch)
     assert _key_rows(once) == _key_rows(twice)
+
+
+def test_readings_delivered_after_a_run_are_merged(spark, sf001):
+    raw, stations = read_table(spark, sf001, "readings"), read_table(spark, sf001, "stations")
+    target = os.path.join(tempfile.mkdtemp(prefix="curated-"), "target")
+    delivered = raw.where("ingested_at < '2023-10-11'")
+    curation.upsert_daily_readings(spark, delivered, stations, target, START, batch_months=6)
+    merged = curation.upsert_daily_readings(spark, raw, stations, target, START, batch_months=6)
+    assert _key_rows(merged) == _key_rows(rd.curated_readings(raw, stations))
+
+
+def test_a_new_stream_goes_on_from_the_existing_table(spark, sf001):
+    raw, stations = read_table(spark, sf001, "readings"), read_table(spark, sf001, "stations")
+    target = os.path.join(tempfile.mkdtemp(prefix="curated-"), "target")
+    for part in ("ingested_at < '2022-06-01'", "ingested_at >= '2022-06-01'", "ingested_at >= '2023-11-01'"):
+        batch = rd.valid_readings(raw.where(part), stations, rd.MEASURES + ["ingested_at"])
+        curation.merge_micro_batch(spark, target, batch)
+    assert _key_rows(curation.CuratedTable(spark, target).current()) == _key_rows(rd.curated_readings(raw, stations))

@@ -91,7 +91,7 @@ def _plain_python_parse(text, n=7):
 
 
 # Request texts made up for the test, mixing valid readings with the kinds of dirt seen in requests.
-TOKENS = ["24", "26.5", " 25", "23 ", "+1.5", "-2.5", ".5", "2.5e1", "1E-2", "nan", "Inf", "-infinity", "", "x", "n/a", "1d", "1.", "−2.5", "\t30"]
+TOKENS = ["24", "26.5", " 25", "23 ", "+1.5", "-2.5", ".5", "2.5e1", "1E-2", "nan", "-nan", "+NaN", "Inf", "-infinity", "", "x", "n/a", "1d", "1.", "−2.5", "\t30"]
 
 
 @settings(max_examples=25, deadline=None)
