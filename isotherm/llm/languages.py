@@ -46,16 +46,15 @@ class Network(NamedTuple):
 
 def _responses(network: Network, windows: np.ndarray, places: list | None = None) -> np.ndarray:
     """Largest response of each filter per window; where asked for, its places are added to ``places``."""
-    best = []
-    for table in network.tables:
-        n = windows.shape[1] - len(table) + 1
-        out = table[0][windows[:, :n]]
-        for k in range(1, len(table)):
-            out += table[k][windows[:, k : n + k]]
-        best.append(out.max(axis=1))
-        if places is not None:
-            places.append(out.argmax(axis=1))
-    return np.concatenate(best, axis=1) + network.biases
+    n = windows.shape[1] - WIDTHS[-1] + 1
+    out = np.take(np.concatenate([t[0] for t in network.tables], axis=1), windows[:, :n], axis=0)
+    for k in range(1, WIDTHS[-1]):  # one lookup for all filters that reach this far; wider ones come last
+        reaching = [t[k] for t in network.tables if len(t) > k]
+        own = out[:, :, -FILTERS * len(reaching) :]
+        own += np.take(np.concatenate(reaching, axis=1), windows[:, k : n + k], axis=0)
+    if places is not None:
+        places.extend(np.split(out.argmax(axis=1), len(network.tables), axis=1))
+    return out.max(axis=1) + network.biases
 
 
 def log_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
