@@ -10,6 +10,7 @@ only the last step of the top layer feeds the linear output.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Mapping
 
@@ -58,115 +59,133 @@ def params_to_flat(params: Mapping[str, np.ndarray]) -> dict[str, list[float]]:
     return {name: np.asarray(p, dtype=np.float32).ravel().tolist() for name, p in params.items()}
 
 
-def _gate_scale(hidden: int, dtype) -> np.ndarray:
-    """Per-column factor so one tanh gives every gate: sigmoid(z) = (1 + tanh(z / 2)) / 2."""
-    sv = np.full(4 * hidden, 0.5, dtype=dtype)
-    sv[2 * hidden : 3 * hidden] = 1.0
-    return sv
+class Workspace:
+    """Arrays reused from batch to batch, so a fit does not allocate its large temporaries anew each time."""
 
+    def __init__(self) -> None:
+        self._held: dict[str, np.ndarray] = {}
 
-def forward(params: Mapping[str, np.ndarray], x: np.ndarray, num_layers: int, keep: bool = False):
+    def take(self, name: str, shape: tuple[int, ...], dtype) -> np.ndarray:
+        """An array of ``shape`` with undefined content; it shares memory with the last one of that name."""
+        size = math.prod(shape)
+        held = self._held.get(name)
+        if held is None or held.size < size or held.dtype != dtype:
+            held = self._held[name] = np.empty(size, dtype=dtype)
+        return held[:size].reshape(shape)
+
+
+def _gate_scale(hidden: int, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Per-column factor and offset so one tanh gives every gate: sigmoid(z) = tanh(z / 2) / 2 + 1 / 2."""
+    factor = np.full(4 * hidden, 0.5, dtype=dtype)
+    factor[2 * hidden : 3 * hidden] = 1.0
+    offset = np.full(4 * hidden, 0.5, dtype=dtype)
+    offset[2 * hidden : 3 * hidden] = 0.0
+    return factor, offset
+
+
+def forward(params: Mapping[str, np.ndarray], x: np.ndarray, num_layers: int, keep: bool = False, space: Workspace | None = None):
     """Predict for ``x`` of shape (batch, steps) or (batch, steps, inputs); returns (batch,) outputs.
 
     Computation runs in the dtype of the parameters, on time-major arrays so every
     per-step slice is contiguous. With ``keep`` also returns the activations needed by
-    :func:`backward`.
+    :func:`backward`; they stay valid until ``space`` serves the next forward pass.
     """
+    space = space or Workspace()
     dtype = params["fc.weight"].dtype
     seq = x[:, :, None] if x.ndim == 2 else x
     seq = np.ascontiguousarray(seq.transpose(1, 0, 2), dtype=dtype)
     steps, batch, _ = seq.shape
     caches = []
     for k in range(num_layers):
-        w_ih = params[f"lstm.weight_ih_l{k}"]
         w_hh = params[f"lstm.weight_hh_l{k}"]
         hidden = w_hh.shape[1]
-        sv = _gate_scale(hidden, dtype)
-        bias = params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"]
-        zx = ((seq.reshape(steps * batch, -1) @ w_ih.T + bias) * sv).reshape(steps, batch, 4 * hidden)
-        w_hh_s = np.ascontiguousarray((w_hh * sv[:, None]).T)
-        h = np.zeros((batch, hidden), dtype=dtype)
-        c = np.zeros((batch, hidden), dtype=dtype)
-        hs = np.empty((steps, batch, hidden), dtype=dtype)
-        acts = np.empty((steps, batch, 4 * hidden), dtype=dtype) if keep else None
-        cs = np.zeros((steps + 1, batch, hidden), dtype=dtype) if keep else None
+        factor, offset = _gate_scale(hidden, dtype)
+        w_in = (params[f"lstm.weight_ih_l{k}"] * factor[:, None]).T
+        w_back = np.ascontiguousarray((w_hh * factor[:, None]).T)
+        rows = seq.reshape(steps * batch, -1)
+        gates = space.take(f"gates{k}", (steps, batch, 4 * hidden), dtype)
+        flat = gates.reshape(steps * batch, 4 * hidden)
+        if rows.shape[1] == 1:
+            np.multiply(rows, w_in, out=flat)
+        else:
+            np.matmul(rows, w_in, out=flat)
+        flat += (params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"]) * factor
+        hs = space.take(f"h{k}", (steps, batch, hidden), dtype)
+        cells = space.take(f"c{k}", (steps, batch, hidden), dtype)
+        cells_tanh = space.take(f"tanh_c{k}", (steps, batch, hidden), dtype)
+        recurrent = space.take("recurrent", (batch, 4 * hidden), dtype)
         for t in range(steps):
-            z = zx[t]
-            z += h @ w_hh_s
-            gate = acts[t] if keep else np.empty_like(z)
-            np.tanh(z, out=z)
-            np.multiply(z, sv, out=gate)
-            gate += sv
-            gate[:, 2 * hidden : 3 * hidden] = z[:, 2 * hidden : 3 * hidden]
-            c = gate[:, hidden : 2 * hidden] * c
-            c += gate[:, :hidden] * gate[:, 2 * hidden : 3 * hidden]
-            np.multiply(gate[:, 3 * hidden :], np.tanh(c), out=hs[t])
-            h = hs[t]
-            if keep:
-                cs[t + 1] = c
+            gate = gates[t]
+            if t > 0:
+                gate += np.matmul(hs[t - 1], w_back, out=recurrent)
+            np.tanh(gate, out=gate)
+            gate *= factor
+            gate += offset
+            c = np.multiply(gate[:, :hidden], gate[:, 2 * hidden : 3 * hidden], out=cells[t])
+            if t > 0:
+                c += gate[:, hidden : 2 * hidden] * cells[t - 1]
+            np.tanh(c, out=cells_tanh[t])
+            np.multiply(gate[:, 3 * hidden :], cells_tanh[t], out=hs[t])
         if keep:
-            caches.append((seq, hs, acts, cs))
+            caches.append((seq, hs, gates, cells, cells_tanh))
         seq = hs
-    y = seq[-1] @ params["fc.weight"].T + params["fc.bias"]
-    y = y[:, 0]
-    if keep:
-        return y, caches
-    return y
+    y = (seq[-1] @ params["fc.weight"].T + params["fc.bias"])[:, 0]
+    return (y, caches) if keep else y
 
 
-def backward(params: Mapping[str, np.ndarray], caches, dy: np.ndarray, num_layers: int) -> dict[str, np.ndarray]:
+def backward(params: Mapping[str, np.ndarray], caches, dy: np.ndarray, num_layers: int, space: Workspace | None = None) -> dict[str, np.ndarray]:
     """Gradients of a loss with d(loss)/d(output) = ``dy`` (shape (batch,))."""
+    space = space or Workspace()
     grads: dict[str, np.ndarray] = {}
     top_h = caches[-1][1]
     dtype = top_h.dtype
     dy = dy.astype(dtype, copy=False)
     steps, batch, hidden = top_h.shape
-    grads["fc.weight"] = (dy[:, None] * top_h[-1]).sum(axis=0, keepdims=True)
+    grads["fc.weight"] = dy[None, :] @ top_h[-1]
     grads["fc.bias"] = np.array([dy.sum()], dtype=dtype)
-    d_out = np.zeros_like(top_h)
-    d_out[-1] = dy[:, None] * params["fc.weight"][0]
+    d_out = space.take("d_out", top_h.shape, dtype)
+    d_out[:-1] = 0.0
+    np.multiply(dy[:, None], params["fc.weight"], out=d_out[-1])
+    dz_all = space.take("dz", (steps, batch, 4 * hidden), dtype)
+    flat_dz = dz_all.reshape(steps * batch, 4 * hidden)
+    slope = space.take("slope", (batch, 4 * hidden), dtype)
     for k in reversed(range(num_layers)):
-        seq, hs, acts, cs = caches[k]
-        w_ih = params[f"lstm.weight_ih_l{k}"]
+        seq, hs, gates, cells, cells_tanh = caches[k]
         w_hh = params[f"lstm.weight_hh_l{k}"]
-        deriv = acts * (1.0 - acts)
-        g_all = acts[:, :, 2 * hidden : 3 * hidden]
-        deriv[:, :, 2 * hidden : 3 * hidden] = 1.0 - g_all * g_all
-        tanh_c = np.tanh(cs[1:])
-        dz_all = np.empty((steps, batch, 4 * hidden), dtype=dtype)
-        dh_next = np.zeros((batch, hidden), dtype=dtype)
-        dc_next = np.zeros((batch, hidden), dtype=dtype)
+        dc_next = None
         for t in reversed(range(steps)):
-            gate = acts[t]
-            tc = tanh_c[t]
-            dh = d_out[t] + dh_next
+            gate, tanh_c, dz = gates[t], cells_tanh[t], dz_all[t]
+            g = gate[:, 2 * hidden : 3 * hidden]
+            dh = d_out[t]
+            if t < steps - 1:
+                dh += dz_all[t + 1] @ w_hh
             dc = dh * gate[:, 3 * hidden :]
-            dc *= 1.0 - tc * tc
-            dc += dc_next
-            dz = dz_all[t]
-            np.multiply(dc, gate[:, 2 * hidden : 3 * hidden], out=dz[:, :hidden])
-            np.multiply(dc, cs[t], out=dz[:, hidden : 2 * hidden])
+            dc *= 1.0 - tanh_c * tanh_c
+            if dc_next is not None:
+                dc += dc_next
+            # Slopes of the activations: s (1 - s) of the sigmoid gates, 1 - g^2 of the tanh gate.
+            np.multiply(gate, gate, out=slope)
+            np.subtract(gate, slope, out=slope)
+            slope[:, 2 * hidden : 3 * hidden] = 1.0 - g * g
+            np.multiply(dc, g, out=dz[:, :hidden])
+            if t > 0:
+                np.multiply(dc, cells[t - 1], out=dz[:, hidden : 2 * hidden])
+            else:
+                dz[:, hidden : 2 * hidden] = 0.0
             np.multiply(dc, gate[:, :hidden], out=dz[:, 2 * hidden : 3 * hidden])
-            np.multiply(dh, tc, out=dz[:, 3 * hidden :])
-            dz *= deriv[t]
+            np.multiply(dh, tanh_c, out=dz[:, 3 * hidden :])
+            dz *= slope
             dc_next = dc * gate[:, hidden : 2 * hidden]
-            dh_next = dz @ w_hh
-        h_prev = np.concatenate([np.zeros((1, batch, hidden), dtype=dtype), hs[:-1]], axis=0)
-        flat_dz = dz_all.reshape(steps * batch, 4 * hidden)
         grads[f"lstm.weight_ih_l{k}"] = flat_dz.T @ seq.reshape(steps * batch, -1)
-        grads[f"lstm.weight_hh_l{k}"] = flat_dz.T @ h_prev.reshape(steps * batch, hidden)
+        grads[f"lstm.weight_hh_l{k}"] = flat_dz[batch:].T @ hs[:-1].reshape((steps - 1) * batch, hidden)
         db = flat_dz.sum(axis=0)
         grads[f"lstm.bias_ih_l{k}"] = db
         grads[f"lstm.bias_hh_l{k}"] = db.copy()
         if k > 0:
-            d_out = (flat_dz @ w_ih).reshape(steps, batch, -1)
+            np.matmul(flat_dz, params[f"lstm.weight_ih_l{k}"], out=d_out.reshape(steps * batch, hidden))
     return grads
 
 
-def as_float64(params: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-    return {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
-
-
 def mse_grad(y: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared error and its gradient with respect to ``y``."""
     diff = y - target.astype(y.dtype, copy=False)
@@ -248,6 +267,7 @@ def fit(
     x_train = x_train.astype(dtype)
     y_train = y_train.astype(dtype)
     opt = Adam(params)
+    space = Workspace()
     history = {"lr": [], "val_loss": [], "val_batch_loss": [], "train_batch_loss": []}
     n = len(x_train)
     for epoch in range(epochs):
@@ -256,9 +276,9 @@ def fit(
         losses = []
         for s in range(0, n, batch_size):
             idx = order[s : s + batch_size]
-            y, caches = forward(params, x_train[idx], num_layers, keep=True)
+            y, caches = forward(params, x_train[idx], num_layers, keep=True, space=space)
             loss, dy = mse_grad(y, y_train[idx])
-            grads = backward(params, caches, dy, num_layers)
+            grads = backward(params, caches, dy, num_layers, space)
             opt.step(params, grads, rate)
             losses.append(loss)
         mse, batch_mse = batch_mean_mse(params, x_valid, y_valid, num_layers, batch_size)
