@@ -8,8 +8,9 @@ another output.
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,17 @@ from pyspark.sql import functions as F
 from isotherm.functions import lstm
 from isotherm.functions.scaling import scale
 from isotherm.operators import features, scalers, training
+from isotherm.operators.models import select_serving_models
 from isotherm.plans.series import KEYS, load_complete
 from isotherm.session import LARGE_ROW_READ, scoped_conf, work_path
 from isotherm.sources.tables import read_table
 
 SWEEP_CONFIGS = ["Model 1", "Model 2", "Model 3", "Model 4", "Model 5", "Model 6"]
 N_LAGS = 7
+MODEL_SCHEMA = (
+    "run_id string, series_id string, config struct<n_steps:int,hidden_size:int,num_layers:int>, "
+    "scaler array<struct<column:string,data_min:double,data_max:double,lo:double,hi:double>>, weights map<string,array<float>>"
+)
 
 
 def load_configs(spark: SparkSession, tables_dir: str, names: list[str]) -> list[dict]:
@@ -67,16 +73,20 @@ def stored_scalers(complete: DataFrame, per_column: bool, n: int = N_LAGS) -> Da
 
 def _train(spark: SparkSession, tables_dir: str, job: str, config_names: list[str], per_column: bool, with_error: bool) -> DataFrame:
     """Prepare, train, write and log; returns the written table of trained models."""
-    complete = load_complete(spark, tables_dir, N_LAGS)
-    samples_path = work_path(spark, job, "samples")
-    scaled_samples(complete, per_column).write.mode("overwrite").parquet(samples_path)
     configs = load_configs(spark, tables_dir, config_names)
+    steps = {int(c["n_steps"]) for c in configs}
+    if len(steps) > 1:
+        raise ValueError(f"configurations trained together need one lag count, not {sorted(steps)}")
+    n = steps.pop()
+    complete = load_complete(spark, tables_dir, n)
+    samples_path = work_path(spark, job, "samples")
+    scaled_samples(complete, per_column, n).write.mode("overwrite").parquet(samples_path)
     trained_path = work_path(spark, job, "trained")
     training.train_per_series(spark.read.parquet(samples_path), configs).write.mode("overwrite").parquet(trained_path)
     trained = spark.read.parquet(trained_path)
     config_table = read_table(spark, tables_dir, "run_configs").where(F.col("run_name").isin(config_names))
     runs, metrics, models = training.tracking_tables(
-        trained, job, config_table, "per_column" if per_column else "global", stored_scalers(complete, per_column), with_error
+        trained, job, config_table, "per_column" if per_column else "global", stored_scalers(complete, per_column, n), with_error
     )
     runs.write.mode("overwrite").parquet(work_path(spark, job, "runs"))
     metrics.write.mode("overwrite").parquet(work_path(spark, job, "run_metrics"))
@@ -105,57 +115,98 @@ def tracked_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six tracked configurations trained for every station, logged, and ranked per station and split."""
     trained = _train(spark, tables_dir, "tracked_sweep", SWEEP_CONFIGS, per_column=True, with_error=True)
     fractions = read_table(spark, tables_dir, "run_configs").select("run_name", "f1", "f2")
-    scored = trained.where(F.col("n_val") > 0).join(F.broadcast(fractions), "run_name")
+    scored = trained.where(F.col("n_val") > 0).join(fractions, "run_name")
     w = Window.partitionBy("station_id", "f1", "f2").orderBy(F.col("val_mae").asc(), F.col("run_name").asc())
     return scored.select("run_name", "station_id", "n_val", F.col("val_mae").alias("error"), F.row_number().over(w).cast("int").alias("rank"))
 
 
-def train_global_job(spark: SparkSession, tables_dir: str, config_name: str = "Compact 16", rows_per_shard: int = 50_000) -> DataFrame:
-    """One forecaster over every station's samples, trained epoch by epoch across shards.
+def _fit_general_model(spark: SparkSession, tables_dir: str, job: str, config_name: str, samples_per_shard: int) -> tuple[DataFrame, list[dict]]:
+    """Fit, score, store and log one forecaster for any station.
 
-    Samples use one per-column scaler fitted over all stations. Returns one row per
-    epoch: learning rate, mean training batch loss, test MSE (scaled) after the epoch,
-    sample counts and the number of shards. Also writes the model, its run and its
-    metrics (per-batch training loss, per-epoch validation loss and learning rate).
+    Returns the written errors per (station, split) in degrees, and the rows of all epochs. The scaler
+    spans value and lags of all stations. The number of shards follows from the samples alone.
     """
     cfg = load_configs(spark, tables_dir, [config_name])[0]
-    complete = load_complete(spark, tables_dir, N_LAGS)
-    cols = scalers.scaler_columns("value", N_LAGS)
-    bounds = complete.agg(*[F.min(c).alias(f"min_{c}") for c in cols], *[F.max(c).alias(f"max_{c}") for c in cols]).first()
-    n_total = complete.count()
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_total / rows_per_shard), 1)
-    feats = F.array(*[scale(F.col(c), bounds[f"min_{c}"], bounds[f"max_{c}"]) for c in reversed(features.lag_names(N_LAGS))])
-    w = Window.partitionBy(*KEYS).orderBy("day")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*KEYS))
-    idx = F.row_number().over(w) - 1
-    staged = complete.select(*KEYS, "day", feats.alias("features"), scale("value", bounds["min_value"], bounds["max_value"]).alias("label"), idx.alias("_i"), n.alias("_n"))
-    split = F.when(F.col("_i") < F.floor(F.lit(float(cfg["f1"])) * F.col("_n")), "train").when(F.col("_i") < F.floor(F.lit(float(cfg["f2"])) * F.col("_n")), "test").otherwise("val")
-    sharded = staged.select(*KEYS, "day", split.alias("split"), "features", "label")
-    samples_path = work_path(spark, "train_global", "samples")
-    # Hashing on (station, day) spreads samples evenly over the files, whatever a station's size.
-    sharded.repartition(shards, "station_id", "day").write.mode("overwrite").parquet(samples_path)
-    params, history, batch_losses = training.train_global(spark, samples_path, cfg, int(cfg["seed"]))
-    run_id = lstm_run_id(config_name)
-    flat = lstm.params_to_flat(params)
-    scaler = [(c, float(bounds[f"min_{c}"]), float(bounds[f"max_{c}"]), 0.0, 1.0) for c in cols]
-    model = spark.createDataFrame(
-        [(run_id, None, (int(cfg["n_steps"]), int(cfg["hidden_size"]), int(cfg["num_layers"])), scaler, flat)],
-        "run_id string, series_id string, config struct<n_steps:int,hidden_size:int,num_layers:int>, "
-        "scaler array<struct<column:string,data_min:double,data_max:double,lo:double,hi:double>>, weights map<string,array<float>>",
+    n = int(cfg["n_steps"])
+    lags = features.lag_names(n)
+    folder = work_path(spark, job, uuid.uuid4().hex)
+    started = dt.datetime.now(dt.timezone.utc)
+    complete = load_complete(spark, tables_dir, n)
+    features.chrono_split(features.to_supervised(complete, KEYS, "day", "value", n), KEYS, "day", cfg["f1"], cfg["f2"]).select(
+        *KEYS, "day", "split", "features", "label"
+    ).write.parquet(f"{folder}/samples")
+    samples = spark.read.parquet(f"{folder}/samples")
+    values = F.concat("features", F.array("label"))
+    low, high, total = samples.agg(F.min(F.array_min(values)), F.max(F.array_max(values)), F.count(F.lit(1))).first()
+    if not total:
+        raise ValueError("no complete samples to train on")
+    shards = math.ceil(total / samples_per_shard)
+    scaled = samples.select(
+        *KEYS, "day", "split", F.pmod(F.xxhash64("station_id", "day"), F.lit(shards)).alias("shard"),
+        F.transform("features", lambda v: scale(v, F.lit(low), F.lit(high))).alias("features"), scale("label", F.lit(low), F.lit(high)).alias("label"),
     )
-    model.write.mode("overwrite").parquet(work_path(spark, "train_global", "models"))
-    metric_rows = []
-    for h, losses in zip(history, batch_losses):
-        metric_rows += [(run_id, None, "val_loss", h["epoch"], h["epoch"], h["val_loss"]), (run_id, None, "lr", h["epoch"], h["epoch"], h["lr"])]
-        metric_rows += [(run_id, None, "train_batch_loss", h["epoch"], b, float(v)) for b, v in enumerate(losses)]
-    spark.createDataFrame(metric_rows, "run_id string, series_id string, key string, epoch int, step long, value double").withColumn(
-        "logged_at", F.current_timestamp()
-    ).write.mode("overwrite").parquet(work_path(spark, "train_global", "run_metrics"))
+    params, history = training.train_global(scaled, shards, cfg, int(cfg["seed"]), f"{folder}/epochs")
+
+    error = F.col("predicted") - F.col("label")
+    training.predict_samples(scaled.where("split != 'train'"), params, int(cfg["num_layers"])).groupBy(*KEYS, "split").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(error * error).alias("sq"), (F.sum(F.abs(error)) * (high - low)).alias("abs_error")
+    ).write.parquet(f"{folder}/errors")
+    scored = spark.read.parquet(f"{folder}/errors")
+    totals = {r.split: r for r in scored.groupBy("split").agg(F.sum("n").alias("n"), F.sum("sq").alias("sq"), F.sum("abs_error").alias("abs_error")).collect()}
+    if "test" in totals:
+        history[-1]["val_loss"] = totals["test"].sq / totals["test"].n
+
+    run_id = uuid.uuid4().hex
+    ended = dt.datetime.now(dt.timezone.utc)
+    config = read_table(spark, tables_dir, "run_configs").where(F.col("run_name") == config_name)
+    no_series = F.lit(None).cast("string").alias("series_id")
+    config.select(
+        F.lit(run_id).alias("run_id"), F.lit(job).alias("experiment"), "run_name", no_series, F.lit("FINISHED").alias("status"),
+        F.lit(started).alias("start_time"), F.lit(ended).alias("end_time"), training.run_params("global").alias("params"),
+    ).write.mode("overwrite").parquet(work_path(spark, job, "runs"))
+    model = (run_id, None, (n, int(cfg["hidden_size"]), int(cfg["num_layers"])), [("all", low, high, 0.0, 1.0)], lstm.params_to_flat(params))
+    spark.createDataFrame([model], MODEL_SCHEMA).write.mode("overwrite").parquet(work_path(spark, job, "models"))
+
+    logged = [(key, h["epoch"], h["epoch"], h[key]) for h in history for key in ("val_loss", "lr")]
+    if "val" in totals:
+        logged.append(("Error", None, 0, totals["val"].abs_error / totals["val"].n))
+    epochs = spark.read.parquet(f"{folder}/epochs")
+    earlier = Window.partitionBy("epoch").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    batches = epochs.select("epoch", "losses", F.coalesce(F.sum(F.size("losses")).over(earlier), F.lit(0)).alias("before"))
+    batch_losses = batches.select("epoch", "before", F.posexplode("losses").alias("batch", "value")).select(
+        F.lit("train_batch_loss").alias("key"), "epoch", (F.col("before") + F.col("batch")).alias("step"), "value"
+    )
+    spark.createDataFrame(logged, "key string, epoch int, step long, value double").unionByName(batch_losses).select(
+        F.lit(run_id).alias("run_id"), no_series, "key", "epoch", "step", "value", F.lit(ended).alias("logged_at")
+    ).write.mode("overwrite").parquet(work_path(spark, job, "run_metrics"))
+    return scored, history
+
+
+def train_global_job(spark: SparkSession, tables_dir: str, config_name: str = "Compact 16", samples_per_shard: int = 10_000) -> DataFrame:
+    """One forecaster over every station's samples, trained epoch by epoch across shards.
+
+    Returns one row per epoch: learning rate, mean training batch loss, test MSE (scaled) after the epoch,
+    sample counts and the number of shards. Also writes the model, its run and its metrics (per-batch
+    training loss, per-epoch validation loss and learning rate, error on the last split in degrees).
+    """
+    _, history = _fit_general_model(spark, tables_dir, "train_global", config_name, samples_per_shard)
     return spark.createDataFrame(
         [(h["epoch"], h["lr"], h["train_loss"], h["val_loss"], h["n_train"], h["n_test"], h["shards"]) for h in history],
         "epoch int, lr double, train_loss double, val_loss double, n_train long, n_test long, shards int",
     )
 
 
-def lstm_run_id(name: str) -> str:
-    return hashlib.md5(f"train_global|{name}".encode()).hexdigest()
+def refresh_general_model_job(spark: SparkSession, tables_dir: str, config_name: str = "Compact 16", samples_per_shard: int = 10_000) -> DataFrame:
+    """Retrain the forecaster for stations without a model of their own; its error per station and overall.
+
+    The written model, run and metrics extend the stored tables, where the newest general run serves.
+    """
+    scored, _ = _fit_general_model(spark, tables_dir, "refresh_general_model", config_name, samples_per_shard)
+    held_out = scored.where("split = 'val'")
+    serving = select_serving_models(read_table(spark, tables_dir, "models"), read_table(spark, tables_dir, "runs"))
+    own = serving.where("station_id IS NOT NULL").select("station_id", F.lit(True).alias("own_model")).distinct()
+    overall = held_out.agg((F.sum("abs_error") / F.sum("n")).alias("run_error")).first().run_error
+    return held_out.join(own, "station_id", "left").select(
+        "station_id", F.col("n").alias("n_val"), F.coalesce("own_model", F.lit(False)).alias("own_model"),
+        (F.col("abs_error") / F.col("n")).alias("mae"), F.lit(overall).cast("double").alias("run_error"),
+    )

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators import training
+from isotherm.operators.models import select_serving_models
 from isotherm.plans import series as S
 from isotherm.plans import training as TR
+from isotherm.session import work_path
+from isotherm.sources.tables import read_table
 
 TINY = {
     "run_name": "tiny", "n_steps": 7, "hidden_size": 4, "num_layers": 2, "lr": 0.01, "epochs": 3,
@@ -54,9 +57,43 @@ def test_split_labels_use_double_arithmetic():
     assert [(labels == s).sum() for s in ("train", "test", "val")] == [623, 133, 134]
 
 
-def test_global_training_runs_epochs_over_shards(spark, sf001):
-    history = TR.train_global_job(spark, sf001, "Compact 16").collect()
+def _tables(spark, job):
+    return {name: spark.read.parquet(work_path(spark, job, name)) for name in ("models", "runs", "run_metrics")}
+
+
+def test_global_training_logs_every_epoch_and_batch(spark, sf001):
+    history = TR.train_global_job(spark, sf001, "Compact 16", samples_per_shard=500).collect()
     assert [h.epoch for h in history] == list(range(5))
-    assert all(h.shards >= 1 and h.n_train > 0 for h in history)
-    assert all(np.isfinite(h.val_loss) for h in history)
+    assert all(h.shards > 1 and h.n_train > 0 and np.isfinite(h.val_loss) for h in history)
     assert history[-1].train_loss < history[0].train_loss
+    metrics = _tables(spark, "train_global")["run_metrics"]
+    counts = {r.key: r["count"] for r in metrics.groupBy("key").count().collect()}
+    assert counts["val_loss"] == counts["lr"] == 5 and counts["Error"] == 1
+    batches = metrics.where("key = 'train_batch_loss'").groupBy("epoch").agg(F.count("step").alias("n"), F.countDistinct("step").alias("d"), F.max("step").alias("m"), F.avg("value").alias("loss"))
+    for row, epoch in zip(batches.orderBy("epoch").collect(), history, strict=True):
+        assert row.n == row.d == row.m + 1
+        assert np.isclose(row.loss, epoch.train_loss)
+
+
+def test_global_model_does_not_depend_on_partitioning(spark, sf001, tmp_path):
+    samples = S.load_split(spark, sf001).select(
+        "station_id", "day", "split", F.pmod(F.xxhash64("station_id", "day"), F.lit(3)).alias("shard"),
+        F.transform("features", lambda v: v / 40).alias("features"), (F.col("label") / 40).alias("label"),
+    )
+    cfg = TINY | {"epochs": 2}
+    a, _ = training.train_global(samples.repartition(2), 3, cfg, 7, str(tmp_path / "a"))
+    b, _ = training.train_global(samples.repartition(5, "day"), 3, cfg, 7, str(tmp_path / "b"))
+    assert all(np.array_equal(a[name], b[name]) for name in a)
+
+
+def test_refreshed_general_model_goes_into_service(spark, sf001):
+    rows = TR.refresh_general_model_job(spark, sf001).collect()
+    expected = S.load_split(spark, sf001).where("split = 'val'").groupBy("station_id").count().collect()
+    assert {r.station_id: r.n_val for r in rows} == {r.station_id: r["count"] for r in expected}
+    assert np.isclose(rows[0].run_error, sum(r.mae * r.n_val for r in rows) / sum(r.n_val for r in rows))
+    written = _tables(spark, "refresh_general_model")
+    both = [read_table(spark, sf001, name).unionByName(written[name]) for name in ("models", "runs")]
+    general = select_serving_models(*both).where("station_id IS NULL").collect()
+    assert [r.run_id for r in general] == [r.run_id for r in written["runs"].collect()]
+    logged = written["run_metrics"].where("key = 'Error'").collect()
+    assert np.isclose(logged[0].value, rows[0].run_error)
