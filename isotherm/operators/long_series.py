@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.session import materialize
+
 DEFAULT_BUCKET_SECONDS = 30 * 86_400
 
 
@@ -52,6 +54,30 @@ def lag_features_unkeyed(series: DataFrame, ts: str, value: str, n: int, block_r
     return out.drop("_home", "_block")
 
 
+def ordered_lags(series: DataFrame, order: list[str], value: str, n: int) -> DataFrame:
+    """``series`` with ``lag_1 .. lag_n`` of ``value`` in the order of the columns ``order``, which name each row once.
+
+    For series whose rows crowd into short times: blocks are cut by range partitioning, so they
+    hold about equally many rows whatever the times are. Each block gets the last ``n`` values
+    before it, which come from the ends of the blocks (``n`` values a block), then computes its lags
+    alone. Nulls and NaN are copied as they are; an empty series gives an empty result.
+    """
+    # Blocks are written once: computed anew, a block could be cut elsewhere.
+    blocks = materialize(series.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    place = F.struct(*order)
+    latest = Window.partitionBy("_block").orderBy(*[F.col(c).desc() for c in order])
+    ends = blocks.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= n)
+    ends = ends.groupBy("_block").agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), F.col(value).alias("value")))).alias("_end"))
+    # One row per block. Each holds at least one value, so n blocks always hold the n values before the next.
+    before = F.flatten(F.collect_list("_end").over(Window.orderBy("_block").rowsBetween(-n, -1)))
+    carried = ends.select("_block", before.alias("_before")).select("_block", F.explode(F.slice(F.reverse("_before"), 1, n)).alias("_row"))
+    carried = carried.select("_block", *[F.col(f"_row.place.{c}").alias(c) for c in order], F.col("_row.value").alias(value), F.lit(True).alias("_carried"))
+    in_order = Window.partitionBy("_block").orderBy(*order)
+    lags = [F.lag(value, i).over(in_order).alias(f"lag_{i}") for i in range(1, n + 1)]
+    together = blocks.withColumn("_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
+    return together.select("*", *lags).where(~F.col("_carried")).drop("_block", "_carried")
+
+
 def chrono_split_unkeyed(samples: DataFrame, ts: str, f1: float, f2: float, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Train/test/val cut of one time-ordered series without a single-partition window."""
     indexed = global_index(samples, ts, bucket_seconds)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.session import materialize
+
 from isotherm.operators.features import is_number, lag_names, lag_features
 
 
@@ -78,3 +80,22 @@ def pooled_daily_series(daily: DataFrame, group: Sequence[str] = (), ts: str = "
     """
     numeric = daily.where(is_number(value))
     return numeric.groupBy(*group, ts).agg(F.count(F.lit(1)).alias("n_stations"), F.avg(value).alias("mean_value"))
+
+
+def monthly_coverage(series: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and calendar month: days with a usable reading, days of the month and their share.
+
+    Months run from the earliest to the latest day of any station, so silent stations show zeros. An
+    empty series has no months and gives no rows.
+    """
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    month = F.trunc("day", "month").alias("month")
+    counts = materialize(series.groupBy("station_id", month).agg(F.count_if(usable).alias("usable_days")))
+    first, last = counts.agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    every = stations.select("station_id", F.explode(months).alias("month"))
+    days = F.dayofmonth(F.last_day("month"))
+    found = F.coalesce("usable_days", F.lit(0))
+    return every.join(counts, ["station_id", "month"], "left").select(
+        "station_id", "month", found.alias("usable_days"), days.alias("calendar_days"), (found / days).alias("share")
+    )

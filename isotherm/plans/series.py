@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.scaling import scale
-from isotherm.operators import errors, features, profiling, scalers
+from isotherm.operators import errors, features, long_series, profiling, scalers
 from isotherm.session import work_path
 from isotherm.sources import curation
 from isotherm.sources import readings as rd
@@ -225,6 +225,17 @@ def city_lag_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.lag_features(city, ["city"], "day", "value", N_LAGS)
 
 
+def station_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's days with a usable reading, per station."""
+    return profiling.monthly_coverage(load_daily(spark, tables_dir), read_table(spark, tables_dir, "stations"))
+
+
+def long_series_lags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven previous values on every hourly reading of one long series."""
+    hourly = read_table(spark, tables_dir, "hourly_readings").select("reading_id", "measured_at", F.col("temp").alias("value"))
+    return long_series.ordered_lags(hourly, ["measured_at", "reading_id"], "value", N_LAGS)
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _LAGS_SQL = ", ".join(f"lag(value, {i}) OVER w AS lag_{i}" for i in range(1, N_LAGS + 1))
@@ -371,6 +382,22 @@ SELECT city, day, mean_value AS value, {_LAGS_SQL.replace("lag(value", "lag(mean
 FROM ({CITY_DAILY_SERIES_SQL}) c WINDOW w AS (PARTITION BY city ORDER BY day)
 """
 
+LONG_SERIES_LAGS_SQL = f"""
+SELECT reading_id, measured_at, value, {_LAGS_SQL}
+FROM (SELECT reading_id, measured_at, temp AS value FROM hourly_readings) h
+WINDOW w AS (ORDER BY measured_at, reading_id)
+"""
+
+STATION_COVERAGE_SQL = f"""
+WITH d AS (SELECT station_id, day, value FROM ({rd.DAILY_SERIES_SQL}) x),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)) AS DATE) AS month FROM d),
+c AS (SELECT s.station_id, m.month, count(d.day) AS usable_days, CAST(day(last_day(m.month)) AS INTEGER) AS calendar_days
+      FROM stations s CROSS JOIN m
+      LEFT JOIN d ON d.station_id = s.station_id AND date_trunc('month', d.day) = m.month AND d.value IS NOT NULL AND NOT isnan(d.value)
+      GROUP BY s.station_id, m.month)
+SELECT *, usable_days / calendar_days AS share FROM c
+"""
+
 LATEST_WINDOW_SQL = f"""
 SELECT station_id, max(day) AS last_day, list(value ORDER BY day) AS window,
        count(*) = {N_LAGS} AND count(*) FILTER (WHERE value IS NULL OR isnan(value)) = 0 AS complete

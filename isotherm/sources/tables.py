@@ -145,6 +145,7 @@ MODELS = T.StructType(
 )
 
 SCHEMAS = {
+    "hourly_readings": T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("measured_at", T.TimestampType()), T.StructField("temp", T.DoubleType())]),
     "readings": READINGS,
     "stations": STATIONS,
     "forecast_requests": FORECAST_REQUESTS,

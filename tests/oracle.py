@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["readings", "stations", "forecast_requests", "request_files", "request_log", "run_configs", "runs", "run_metrics", "models"]
+TABLES = ["readings", "stations", "forecast_requests", "request_files", "request_log", "run_configs", "runs", "run_metrics", "models", "hourly_readings"]
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:

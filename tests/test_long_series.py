@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators import features, long_series
 from isotherm.plans import series as S
+from isotherm.session import scoped_conf
 
 
 def _plain_lags(df, n):
@@ -39,3 +40,13 @@ def test_unkeyed_split_equals_plain_split(spark, sf001):
     for i, d in enumerate(rows):
         want = "train" if i < int(0.7 * n) else ("test" if i < int(0.85 * n) else "val")
         assert got[d] == (i, want)
+
+
+def test_lags_cross_blocks_smaller_than_the_lag_count(spark):
+    rows = [(i // 3, i, None if i % 5 == 0 else float(i)) for i in range(20)]
+    series = spark.createDataFrame(rows, "at int, id int, value double")
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.enabled": "false"}):
+        got = {r.id: list(r)[3:] for r in long_series.ordered_lags(series, ["at", "id"], "value", 4).collect()}
+    values = [r[2] for r in rows]
+    assert got == {i: [values[i - k] if i >= k else None for k in range(1, 5)] for i in range(20)}
+    assert long_series.ordered_lags(series.limit(0), ["at", "id"], "value", 4).count() == 0

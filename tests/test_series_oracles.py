@@ -33,6 +33,8 @@ CASES = [
     (S.global_daily_series_job, S.GLOBAL_DAILY_SERIES_SQL),
     (S.city_daily_series_job, S.CITY_DAILY_SERIES_SQL),
     (S.city_lag_features_job, S.CITY_LAG_FEATURES_SQL),
+    (S.station_coverage_job, S.STATION_COVERAGE_SQL),
+    (S.long_series_lags_job, S.LONG_SERIES_LAGS_SQL),
     (S.quarantine_readings_job, rd.QUARANTINE_READINGS_SQL),
     (S.ingest_readings_job, rd.CURATED_READINGS_SQL),
 ]
