@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators import training
-from isotherm.operators.models import select_serving_models
+from isotherm.operators.models import select_serving_models, validate_models
 from isotherm.plans import series as S
 from isotherm.plans import training as TR
 from isotherm.session import work_path
@@ -97,3 +97,16 @@ def test_refreshed_general_model_goes_into_service(spark, sf001):
     assert [r.run_id for r in general] == [r.run_id for r in written["runs"].collect()]
     logged = written["run_metrics"].where("key = 'Error'").collect()
     assert np.isclose(logged[0].value, rows[0].run_error)
+
+
+def test_per_station_training_writes_models_runs_and_metrics(spark, sf001):
+    rows = TR.train_per_series_job(spark, sf001).collect()
+    written = _tables(spark, "train_per_series")
+    stations = {r.station_id for r in rows}
+    assert stations and {r.series_id for r in written["runs"].where("status = 'FINISHED'").collect()} == stations
+    assert all(r.valid for r in validate_models(written["models"]).collect())
+    assert written["models"].count() == len(stations)
+    counts = {r.key: r["count"] for r in written["run_metrics"].groupBy("key").count().collect()}
+    assert counts["val_loss"] == counts["lr"] == 10 * len(stations)
+    errors = {r.series_id: r.value for r in written["run_metrics"].where("key = 'Error'").collect()}
+    assert errors == {r.station_id: r.val_mae for r in rows if r.val_mae is not None}
