@@ -8,6 +8,11 @@ Groups of copies can be huge, so a bucket is never expanded into pairs. Document
 are first folded into one class. In each bucket, every class is then compared with one leader: the
 member that shares most buckets with others, which lies nearest to the text its group was copied
 from. A comparison uses the full shingle sets and is exact.
+
+The leader settles a bucket whose members all end in one component. Members of the other buckets may
+still be alike without being like a leader. Two sets that are alike enough share one of their rarest
+shingles, so these members meet under each of those; only pairs from different components whose
+places in the order of rarity leave room for enough common shingles are compared.
 """
 
 from __future__ import annotations
@@ -36,6 +41,12 @@ BAND_ROWS, BANDS = 5, 40
 #: Text bytes whose signatures are computed at once, so that work arrays stay in a core's cache.
 BLOCK_BYTES = 1 << 18
 
+#: Counters for the frequency of shingles; those that share one are merely ordered less well.
+COUNTERS = 1 << 20
+
+#: Sets that a task holds of a frequent shingle, on average, when it looks for pairs.
+SHINGLE_BLOCK = 1_000
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -133,16 +144,91 @@ def _sets(size: int):
     return whole_sets
 
 
-def _leader_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct (a, b): each class of a bucket with the bucket's leader."""
+def _counts(size: int):
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for _, hashes, _ in _blocks(batches, size):
+            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["counter", "n"])
+
+    return counts
+
+
+def _rarest(size: int, percent: int, frequency: np.ndarray):
+    """Of each set, its size and as many of its rarest shingles as a set alike by ``percent`` % cannot all lack."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, hashes, sets in _blocks(batches, size):
+            n = np.diff(sets)
+            row = np.repeat(np.arange(len(n)), n)
+            hashes = hashes[np.lexsort((hashes, frequency[hashes % np.uint64(COUNTERS)], row))]
+            most = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+            chosen = hashes[np.arange(len(row)) - sets[row] < most[row]]
+            ends = np.append(0, np.cumsum(most)).astype(np.int32)
+            rare = pa.ListArray.from_arrays(ends, (chosen >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n.astype(np.int32)), rare], names=["id", "n", "rare"])
+
+    return rarest
+
+
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """(bucket, id, size) for the classes in buckets of several."""
     members = classes.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = materialize(members.join(shared, "bucket"))
+    return materialize(members.join(shared, "bucket"))
+
+
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Distinct (a, b): each class of a bucket with the bucket's leader."""
     weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
     leaders = members.join(weight, "id").groupBy("bucket").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"))
     return members.join(leaders, "bucket").filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
 
 
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(id, component) of the classes that share a bucket with a class of another component."""
+    component = F.coalesce("component_id", "id").alias("component")
+    members = members.join(components, "id", "left").select("bucket", "id", component)
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return materialize(members.join(mixed, "bucket", "left_semi").select("id", "component").distinct())
+
+
+def _pairs_between(docs: DataFrame, unsettled: DataFrame, size: int, percent: int) -> DataFrame:
+    """Distinct (a, b) of different components, among them all that are alike by ``percent`` %.
+
+    The first common shingle of such a pair is among the rarest of both sets, and from there on both
+    have at least as many shingles as the pair must have in common.
+    """
+    counted = docs.mapInArrow(_counts(size), "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, dtype=np.uint8)
+    frequency[counted.column("counter").to_numpy()] = 4 * np.log2(counted.column("n").to_numpy())
+    sets = docs.mapInArrow(_rarest(size, percent, frequency), "id long, n int, rare array<int>")
+    sets = materialize(sets.join(unsettled, "id"))
+    entries = sets.select("id", "component", "n", F.posexplode("rare").alias("at", "shingle"))
+    entries = entries.select("shingle", "id", "component", "n", (F.col("n") - F.col("at")).alias("left"))
+    # The smaller set of a pair has the shingle early enough for a set of its own size.
+    early = (100 + percent) * F.col("left") >= 2 * percent * F.col("n")
+    met = entries.groupBy("shingle").agg(
+        F.count("*").alias("sets"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.max(early).alias("early"),
+        F.mode("component", True).alias("main"),
+    )
+    met = met.filter("low < high AND early").select("shingle", "main", F.ceil(F.col("sets") / SHINGLE_BLOCK).cast("int").alias("parts"))
+    entries = materialize(entries.join(met, "shingle"))
+    # A pair of different components has a side outside the shingle's main one; those go to every part.
+    some = entries.filter("component != main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    every = entries.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    x, y = some.alias("x"), every.alias("y")
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    room = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") == F.col("y.part"))
+    pairs = x.join(y, same & (F.col("x.component") != F.col("y.component")) & once & room)
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets have 100 * intersection >= percent * union."""
     pairs = materialize(pairs)
@@ -173,16 +259,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = materialize(named.mapInArrow(_sketch(shingle_words), SKETCH_SCHEMA))
     same_set = sketches.filter("n_shingles > 0").groupBy("set_a", "set_b")
     classes = materialize(same_set.agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
-    links = _similar(named, _leader_pairs(classes), shingle_words, percent)
+    members = _shared_buckets(classes)
+    links = _similar(named, _leader_pairs(members), shingle_words, percent)
 
     rows = sketches.drop("bands").join(classes.drop("bands"), ["set_a", "set_b"], "left")
     rows = materialize(rows.select("doc_id", "text_key", "n_shingles", F.coalesce("id", "doc_id").alias("id")))
     several = rows.groupBy("doc_id").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     joined = rows.join(several, "doc_id", "left_semi").filter("doc_id != id")
     components = smallest_reachable(links.union(joined.select("doc_id", "id")))
+    unsettled = _unsettled(members, components)
+    between = _similar(named, _pairs_between(named, unsettled, shingle_words, percent), shingle_words, percent)
+    for side in ("a", "b"):
+        between = between.join(unsettled.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component")), side)
+    merged = smallest_reachable(between.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+    merged = merged.select(F.col("id").alias("component"), F.col("component_id").alias("whole"))
     grouped = (
         rows.join(components, "id", "left")
-        .select(F.struct("doc_id", "text_key").alias("key"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        .withColumn("component", F.coalesce("component_id", "id"))
+        .join(merged, "component", "left")
+        .select(F.struct("doc_id", "text_key").alias("key"), "n_shingles", F.coalesce("whole", "component").alias("component_id"))
         .distinct()
     )
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key")).alias("key")

@@ -53,6 +53,22 @@ def test_equals_comparison_of_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pairs_inside_families_from_one_template(spark):
+    rng = random.Random(5)
+    rows = []
+    # Made-up texts: families alike by 0.6 and 0.78, with pairs inside that are alike by 0.85 and 0.82.
+    for family, (common, shared) in enumerate([(150, 34), (175, 5)]):
+        template = [f"t{family}x{i}" for i in range(common)]
+        for i in range(150):
+            own = [f"d{family}x{i}x{k}" for k in range(200 - common)]
+            near = own[:shared] + [w + "n" for w in own[shared:]]
+            rows += [(len(rows) + k, " ".join(template + words)) for k, words in enumerate((own, near))]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = near_duplicate_groups(docs, 2).select("document.doc_id", "n_shingles", "component_id").collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (199, i - i % 2) for i, _ in rows}
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c", 1), (5, "a b c", 1), (5, "d e f", 2), (3, "a b c", 3), (9, "d e f", 4), (None, "a b c", 5), (4, None, 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
