@@ -4,12 +4,13 @@ A page is read as a stream of parser events and laid out in lines, one for each
 of an article hold much text and few tags, lines of menus the reverse. The ratios are smoothed with
 a Gaussian kernel, so that short paragraphs inside an article keep their place, and the regions that
 hold lines above a threshold are the content; where some of them are articles, those are. Parts that their markup names as something else, such
-as navigation, forms or comments, are never laid out.
+as navigation, forms or comments, are left out, unless they turn out to be wrapped around the content.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,6 +36,9 @@ OTHER_PARTS = frozenset(
     "masthead toolbar pagination pager widget widgets search login complementary contentinfo".split()
 )
 
+#: Words that say no more than where or how such a part is placed.
+PLACES = frozenset("site list box area section wrapper container block bar top bottom left right main global inner".split())
+
 #: Elements that begin and end a line of their own.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -50,14 +54,25 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 THRESHOLD = 0.5
 
 
+def names_other_part(name: str) -> bool:
+    """Whether a class, id or role as a whole names another part: ``site-footer`` does, ``has-sidebar`` doesn't."""
+    words = {word for word in re.split(r"[^a-z]+", name.lower()) if word}
+    return not OTHER_PARTS.isdisjoint(words) and words <= OTHER_PARTS | PLACES
+
+
 class _Lines(HTMLParser):
-    """Lays a page out as lines: (text, tags, region, whether it lies in an article)."""
+    """Lays a page out as lines: (text, tags, region, whether it lies in an article).
+
+    ``parts`` has the other parts of the page around each line, outermost first.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
-        self._open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # name, dropped, region, in an article
-        self._regions = 0
+        self.parts: list[tuple[int, ...]] = []
+        # name, dropped, other parts around, region, in an article
+        self._open: list[tuple[str, bool, tuple[int, ...], int, bool]] = [("", False, (), 0, False)]
+        self._regions = self._parts = 0
         self._text: list[str] = []
         self._tags = 0
 
@@ -67,8 +82,9 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, _, region, article = self._open[-1]
+            _, _, parts, region, article = self._open[-1]
             self.lines.append((text, self._tags, region, article))
+            self.parts.append(parts)
             self._tags = 0
         self._text.clear()
 
@@ -80,15 +96,17 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID or tag == "p" or (tag not in BLOCKS and tag not in DROPPED):
             return
-        _, dropped, region, article = self._open[-1]
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        _, dropped, parts, region, article = self._open[-1]
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
         body = tag in ("main", "body", "html") or (tag == "article" and not article)
-        other = not body and not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", named))
-        dropped = dropped or tag in DROPPED or other or (tag == "header" and not article)
+        if tag == "form" or (not body and any(map(names_other_part, names))):
+            self._parts += 1
+            parts = (*parts, self._parts)
+        dropped = dropped or (tag in DROPPED and tag != "form") or (tag == "header" and not article)
         if tag in REGIONS and not article:  # an article is one region with all that it holds
             self._regions += 1
             region = self._regions
-        self._open.append((tag, dropped, region, article or tag in ("article", "main")))
+        self._open.append((tag, dropped, parts, region, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -104,6 +122,30 @@ class _Lines(HTMLParser):
             self._text.append(data)
 
 
+def without_other_parts(lines: list[tuple[str, int, int, bool]], parts: list[tuple[int, ...]]) -> list[tuple[str, int, int, bool]]:
+    """The lines outside other parts of the page.
+
+    While no article lies outside them, a part with most of the page's text counts as a wrapper of the
+    content and not as another part. The tags of lines left out count for the next line.
+    """
+    length = sum(len(line[0]) for line in lines)
+    held = Counter()
+    for line, around in zip(lines, parts, strict=True):
+        held.update(dict.fromkeys(around, len(line[0])))
+    for wrapper in sorted(part for part, n in held.items() if 2 * n > length):  # outermost first
+        if any(line[3] and not around for line, around in zip(lines, parts, strict=True)):
+            break
+        parts = [tuple(part for part in around if part != wrapper) for around in parts]
+    kept, skipped = [], 0
+    for (text, tags, region, article), around in zip(lines, parts, strict=True):
+        if around:
+            skipped += tags
+        else:
+            kept.append((text, tags + skipped, region, article))
+            skipped = 0
+    return kept
+
+
 def smoothed_ratios(lines: list[tuple[str, int, int, bool]]) -> np.ndarray:
     """Characters of text for each tag, line by line, smoothed over two neighbours on either side in the region."""
     ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
@@ -130,12 +172,13 @@ def main_text(html: str | None) -> str:
     parser.feed(_whole_tags(html or ""))
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = without_other_parts(parser.lines, parser.parts)
+    if not lines:
         return ""
-    ratios = smoothed_ratios(parser.lines)
-    dense = [line for line, ratio in zip(parser.lines, ratios, strict=True) if ratio >= THRESHOLD * ratios.mean()]
+    ratios = smoothed_ratios(lines)
+    dense = [line for line, ratio in zip(lines, ratios, strict=True) if ratio >= THRESHOLD * ratios.mean()]
     content = {region for _, _, region, article in dense if article} or {region for _, _, region, _ in dense}
-    return "\n\n".join(text for text, _, region, _ in parser.lines if region in content)
+    return "\n\n".join(text for text, _, region, _ in lines if region in content)
 
 
 @F.pandas_udf(T.StringType())

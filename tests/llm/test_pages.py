@@ -31,6 +31,19 @@ def test_regions_by_text_to_tag_ratio():
     assert main_text(page) == f"Title\n\n{text}\n\nYes.\n\n{text}"
 
 
+def test_wrappers_named_after_other_parts_keep_the_article():
+    article = '<article><div class="entry-header"><h1>Title</h1></div><p>What the article says, at some length.</p></article>'
+    rest = '<div class="sidebar">Links</div><div class="comment-list"><article>A comment.</article></div>'
+    for start, end in [
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<div id="page" class="header-fixed">', "</div>"),
+        ('<div class="container widget">', "</div>"),
+        ('<form action="/"><div class="main overlay">', "</div></form>"),
+    ]:
+        page = f"<body>{start}{article}{rest}{end}</body>"
+        assert main_text(page) == "Title\n\nWhat the article says, at some length."
+
+
 def test_odd_pages(spark):
     odd = [None, "", "just text", "<p>a<p", "</div></p>x", "<![foo[ x ]]><p>b</p>", "<nav>only menu</nav>", "&#0; &bogus; <p>" + "w " * 100_000]
     rows = spark.createDataFrame([(i, h, "x") for i, h in enumerate(odd)], "page_id long, html string, main_text string")
