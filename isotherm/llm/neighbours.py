@@ -3,7 +3,8 @@
 Vectors are grouped into posting lists around centroids. A vector near the boundary of several lists
 is written to each of them, so a query rarely has to look far. The centroids are few enough for every
 task's memory and are searched over a graph of near centroids. A query reads the lists whose
-centroids are at most a fixed ratio further away than the nearest one. Lists longer than others are
+centroids are at most a certain ratio further away than the nearest ones; the ratio is fitted so that
+they hold nearly all neighbours of sampled vectors. Lists longer than others are
 split into blocks, so that each task compares blocks of bounded size.
 
 For the inner product, vectors are lifted by one coordinate to equal length; the nearest lifted
@@ -31,18 +32,21 @@ LIST_VECTORS = 250
 #: Lists that hold a vector, at most, and how much further than the nearest their centroids may be (squared distance).
 COPIES, COPY_RATIO = 3, 1.1
 
-#: A query reads lists up to this ratio of the squared distance to its third nearest centroid. The first two
+#: A query reads lists up to this ratio, at least, of the squared distance to its third nearest centroid. The first two
 #: are no measure: they may stand for nothing but a few copies of the query.
 READ_RATIO, READ_REFERENCE = 1.35, 3
 
+#: The part of sampled vectors' neighbours that the lists read must hold, and how many vectors are tried.
+READ_SHARE, READ_TRIALS = 0.97, 500
+
 #: Vectors and queries that a task compares at once.
 BLOCK_VECTORS, BLOCK_QUERIES = 8_000, 4_000
 
 #: Neighbours of a centroid in the graph, and random links beside them.
 LINKS, SHORTCUTS = 20, 4
 
-#: Centroids that a search keeps in view for a vector to be stored, and for a query: the most lists it can read.
-STORE_VIEW, QUERY_VIEW = 24, 160
+#: Centroids that a search keeps in view for a vector to be stored. A query sees all.
+STORE_VIEW = 24
 
 
 class Centroids(NamedTuple):
@@ -119,13 +123,34 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def fit_read_ratio(index: Centroids, sample: np.ndarray, k: int) -> float:
+    """The ratio up to which queries must read lists to find ``READ_SHARE`` of their ``k`` nearest in the sample."""
+    asked = np.linspace(0, len(sample) - 1, min(READ_TRIALS, len(sample))).astype(int)
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return READ_RATIO
+    needed = []
+    for query in np.array_split(asked, len(asked) // 50 + 1):
+        scores = sample[query] @ sample.T
+        scores[np.arange(len(query)), query] = -np.inf
+        near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        far = 2 - 2 * lift(sample[query], index.longest) @ index.points.T
+        reference = np.sort(far, axis=1)[:, min(READ_REFERENCE, far.shape[1]) - 1]
+        lists, distance = near_centroids(index, lift(sample[near.ravel()], index.longest), STORE_VIEW)
+        held = distance[:, :COPIES] <= np.maximum(distance[:, :1], 1e-6) * COPY_RATIO
+        reached = np.where(held, far[np.repeat(np.arange(len(query)), k)[:, None], lists[:, :COPIES]], np.inf).min(axis=1)
+        needed.append(reached / np.maximum(np.repeat(reference, k), 1e-6))
+    return max(READ_RATIO, float(np.quantile(np.concatenate(needed), READ_SHARE)))
+
+
 def _near_lists(index: Centroids, view: int, most: int, ratio: float, reference: int):
     """Add to each row the lists whose centroids are near its vector."""
 
     def near_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                rows = batch.slice(at, 1024)
+            step = max(64, min(1024, (1 << 18) // view))
+            for at in range(0, batch.num_rows, step):
+                rows = batch.slice(at, step)
                 ids, far = near_centroids(index, lift(_matrix(rows.column("vector")), index.longest), view)
                 near = far <= np.maximum(far[:, min(reference, far.shape[1]) - 1 :][:, :1], 1e-6) * ratio
                 near[:, most:] = False
@@ -224,7 +249,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
 
     searched = named.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select("vec_id", "a", "b")
     asked = classes.join(searched, ["a", "b"], "left_semi").select("id", "members", "vector")
-    reads = asked.mapInArrow(_near_lists(index, QUERY_VIEW, QUERY_VIEW, READ_RATIO, READ_REFERENCE), schema)
+    every, ratio = len(index.points), fit_read_ratio(index, points, k)
+    reads = asked.mapInArrow(_near_lists(index, every, every, ratio, READ_REFERENCE), schema)
     reads = reads.select("id", "vector", F.explode("lists").alias("list")).join(blocks, "list")
     every_part = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1))
     reads = materialize(reads.select("id", "vector", every_part.alias("block")).dropDuplicates(["id", "block"]))

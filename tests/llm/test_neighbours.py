@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from isotherm.llm import neighbours
 from isotherm.llm.neighbours import nearest_neighbours
 
 
@@ -39,6 +40,16 @@ def test_recall_and_scores(spark):
         assert all(abs(score - float(np.dot(vectors[q], vectors[i]))) < 1e-9 for i, score in near)
 
 
+def test_recall_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 10)
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 10)  # else lists that share a block are read together
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(6000, 32))))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = found(nearest_neighbours(docs, docs.filter("vec_id % 100 = 0"), k=10).collect())
+    expected = exact(vectors, [i for i in vectors if i % 100 == 0], 10)
+    assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in expected[q]}) / 10 for q in expected]) >= 0.9
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0])]
