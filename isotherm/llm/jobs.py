@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm import (
+    contamination,
     fingerprints,
     languages,
     mixing,
@@ -14,6 +15,7 @@ from isotherm.llm import (
     packing,
     pages,
     passages,
+    ranking,
     sharding,
     toxicity,
 )
@@ -102,3 +104,21 @@ def page_texts_job(spark: SparkSession, tables: str) -> DataFrame:
     texts = pages.extract_main_text(_table(spark, tables, "pages"))
     length = F.length("main_text").cast("long").alias("n_chars")
     return texts.select("document.page_id", "document.url", F.col("main_text").alias("text"), length)
+
+
+def ranked_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 documents that score highest for each benchmark item in a lexical search."""
+    return ranking.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), k=10)
+
+
+def contaminated_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document occurs in benchmark items, by passages of 10 words, and in which."""
+    marked = contamination.mark_contaminated(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return marked.select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
