@@ -29,12 +29,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 SPACE_RUN = re.compile(r"\s ")
 
+#: A text's end where texts have been joined; it is one token, whose id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
 #: Distinct words whose token ids a task remembers.
 REMEMBERED_WORDS = 400_000
 
 #: Steps of the least squares fit.
 FIT_STEPS = 400
 
+#: Shares of the fitted repeat counts that are tried.
+ROUNDED_SHARES = (1.0, 0.9, 0.7, 0.4)
+
 #: Parts of each length within which pieces are ranked, so that no task ranks all pieces of one length.
 RANK_PARTS = 256
 
@@ -55,6 +61,7 @@ class WordTokenizer(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._encode = encoding.encode_ordinary
+        self._end_of_text = np.array([len(ranks)], dtype="<u4").tobytes()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), dtype="<u4").tobytes()
@@ -66,6 +73,8 @@ class WordTokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self._end_of_text.join(map(self.encode, text.split(END_OF_TEXT)))
         if SPACE_RUN.search(text):
             return self._ids(text)
         first, *words = text.split(" ")
@@ -167,25 +176,33 @@ def best_fit_patterns(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 
 
 def packing_plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """(pattern, repeats) that place every piece of the histogram (counts by length, 0 to the capacity)."""
+    """(pattern, repeats) that place every piece of the histogram (counts by length, 0 to the capacity).
+
+    Fitted counts are rounded down. What they leave over packs the better the more short pieces it
+    has, so smaller shares of the counts are tried too, and the plan with the fewest sequences wins.
+    """
     capacity = len(histogram) - 1
-    left, plan = histogram.astype(np.int64), []
-    if left[capacity]:
-        plan.append(((capacity,), int(left[capacity])))
-        left[capacity] = 0
-    patterns = exact_patterns(np.flatnonzero(left), capacity)
-    if len(patterns):
-        repeats = np.floor(fit_patterns(left, patterns) + 1e-6).astype(np.int64)
-        for i in np.argsort(-repeats, kind="stable"):
+    pieces, full = histogram.astype(np.int64), []
+    if pieces[capacity]:
+        full.append(((capacity,), int(pieces[capacity])))
+        pieces[capacity] = 0
+    patterns = exact_patterns(np.flatnonzero(pieces), capacity)
+    if not len(patterns):
+        return full + best_fit_patterns(pieces)
+    fitted = fit_patterns(pieces, patterns) + 1e-6
+    plans = []
+    for share in ROUNDED_SHARES:
+        left, plan = pieces.copy(), []
+        repeats = np.floor(share * fitted).astype(np.int64)
+        for i in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
             pattern = patterns[i][patterns[i] > 0]
             lengths, times = np.unique(pattern, return_counts=True)
             n = int(min(repeats[i], (left[lengths] // times).min()))
             if n > 0:
                 left[lengths] -= n * times
                 plan.append((tuple(int(x) for x in pattern), n))
-    plan += best_fit_patterns(left)
-    # In a small corpus, rounding may leave over more than it fits.
-    return min(plan, best_fit_patterns(histogram.astype(np.int64)), key=lambda p: sum(repeats for _, repeats in p))
+        plans.append(full + plan + best_fit_patterns(left))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]], capacity: int):
