@@ -1,7 +1,8 @@
 """Toxicity scores from compression distance.
 
 Two zstandard dictionaries are trained, one on ordinary text and one on the passages that mark toxic
-text. Text is cut into windows of one word each. A window that compresses shorter with the toxic
+text. Text is cut into windows of one word each, and long words and text without spaces into windows of
+fixed length that overlap by half. A window that compresses shorter with the toxic
 dictionary than with the ordinary one speaks for toxic text; how strongly is read from a table of
 both compressed lengths, calibrated on labelled text.
 """
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 from isotherm.llm.words import with_document
 from isotherm.session import ship_package
 
-#: Labelled documents of either kind that a model is fitted on, at most, and their longest text in characters.
-TOXIC_SAMPLE, ORDINARY_SAMPLE, LONGEST_SAMPLE = 2000, 4000, 200_000
+#: Labelled documents of either kind that a model is fitted on, at most, and the characters taken from a longer text.
+TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_CHARS = 2000, 4000, 20_000
+
+#: Bytes of a window, at most, without the spaces around a word. All lengths fit the table of evidence.
+WINDOW_BYTES = 24
 
 #: Ordinary windows on which the dictionary and the table are fitted.
 ORDINARY_WINDOWS = 300_000
@@ -51,8 +55,14 @@ class ToxicityModel(NamedTuple):
 
 
 def windows(text: str) -> list[bytes]:
-    """The words of a text in lower case, each with the spaces around it."""
-    return [b" " + w + b" " for w in text.encode().translate(LOWER).split()]
+    """The words of a text in lower case, each with the spaces around it; long ones in overlapping parts."""
+    out = []
+    for word in text.encode().translate(LOWER).split():
+        if len(word) <= WINDOW_BYTES:
+            out.append(b" " + word + b" ")
+        else:
+            out += [word[i : i + WINDOW_BYTES] for i in range(0, len(word) - WINDOW_BYTES // 2, WINDOW_BYTES // 2)]
+    return out
 
 
 def _fragments(window: bytes) -> set[bytes]:
@@ -160,19 +170,26 @@ def fit(texts: list[str], labels: list[int], toxic_part: float | None = None) ->
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int], float | None]:
-    """Texts and toxic labels of a bounded sample, in an order drawn from their ids, and the toxic part of all."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    most = F.when(F.col("toxic") == 1, TOXIC_SAMPLE).otherwise(ORDINARY_SAMPLE)
+    """Texts and toxic labels of a bounded sample, in an order drawn from their ids, and the toxic part of all.
+
+    A text of more than ``SAMPLE_CHARS`` characters is represented by that many in a row, from a place drawn from its id.
+    """
     known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    usable = docs.filter(F.length("text") <= LONGEST_SAMPLE).select("doc_id", "text")
-    chosen = (
-        known.withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= max(TOXIC_SAMPLE, ORDINARY_SAMPLE))
-        .filter(F.col("place") <= most)
-    )
-    rows = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    most = {1: TOXIC_SAMPLE, 0: ORDINARY_SAMPLE}
+    # Most labels are left out by their hash alone, so that ranking the rest is a small task.
+    draw, share = F.xxhash64("doc_id"), {y: min(1.0, 1.2 * most[y] / max(1, counts.get(y, 0))) for y in most}
+    drawn = F.pmod(draw, F.lit(1 << 30)) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * (1 << 30)
+    order = F.row_number().over(Window.partitionBy("toxic").orderBy(draw, "doc_id"))
+    chosen = known.filter(drawn).withColumn("place", order)
+    chosen = chosen.filter(F.col("place") <= F.when(F.col("toxic") == 1, most[1]).otherwise(most[0]))
+    room = F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    part = F.substring("text", (F.pmod(F.xxhash64(F.lit(1), "doc_id"), room) + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    texts = docs.filter("text IS NOT NULL").select("doc_id", part)
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
     rows.sort()
-    return [r.text for r in rows], [r.toxic for r in rows], known.agg(F.avg("toxic")).first()[0]
+    toxic_part = counts.get(1, 0) / sum(counts.values()) if counts else None
+    return [r.text for r in rows], [r.toxic for r in rows], toxic_part
 
 
 def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:

@@ -34,6 +34,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert hits >= 0.9 * sum(r.toxic for r in got) and hits >= 0.9 * sum(r.predicted for r in got)
 
 
+def test_toxicity_without_spaces(spark):
+    rng = random.Random(4)
+    signs = [chr(0x4E00 + i) for i in range(300)]
+    insults = ["".join(rng.choices(signs, k=5)) for _ in range(3)]  # made up
+    rows = []
+    for i in range(900):
+        text = rng.choices(signs, k=rng.randrange(30, 300))
+        for _ in range(int(i % 7 == 0) * (2 + len(text) // 50)):
+            text.insert(rng.randrange(len(text)), rng.choice(insults))
+        rows.append((i, "".join(text), int(i % 7 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = score_toxicity(docs, docs.filter("doc_id % 3 > 0")).filter("document.doc_id % 3 = 0").select("document.toxic", "predicted").collect()
+    hits = sum(r.toxic and r.predicted for r in got)
+    assert hits >= 0.9 * sum(r.toxic for r in got) and hits >= 0.9 * sum(r.predicted for r in got)
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(1)
     langs = [rng.choice(list(SYLLABLES)) for _ in range(400)]
