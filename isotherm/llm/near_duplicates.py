@@ -21,17 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.components import smallest_reachable
 from isotherm.llm.words import (
     hash_words,
+    join_documents,
     mix64,
     row_slices,
     split_words,
     text_buffer,
-    with_document,
 )
 from isotherm.session import materialize, ship_package
 
@@ -42,7 +43,7 @@ BAND_ROWS, BANDS = 5, 40
 BLOCK_BYTES = 1 << 18
 
 #: Counters for the frequency of shingles; those that share one are merely ordered less well.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 16
 
 #: Sets that a task holds of a frequent shingle, on average, when it looks for pairs.
 SHINGLE_BLOCK = 1_000
@@ -144,30 +145,21 @@ def _sets(size: int):
     return whole_sets
 
 
-def _counts(size: int):
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
-        for _, hashes, _ in _blocks(batches, size):
-            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["counter", "n"])
-
-    return counts
-
-
-def _rarest(size: int, percent: int, frequency: np.ndarray):
+def _rarest(percent: int, frequency: np.ndarray):
     """Of each set, its size and as many of its rarest shingles as a set alike by ``percent`` % cannot all lack."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, hashes, sets in _blocks(batches, size):
-            n = np.diff(sets)
+        for batch in batches:
+            shingles = batch.column("shingles")
+            n = pc.list_value_length(shingles).to_numpy()
+            hashes = shingles.flatten().to_numpy()
             row = np.repeat(np.arange(len(n)), n)
-            hashes = hashes[np.lexsort((hashes, frequency[hashes % np.uint64(COUNTERS)], row))]
+            hashes = hashes[np.lexsort((hashes, frequency[hashes & (COUNTERS - 1)], row))]
             most = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
-            chosen = hashes[np.arange(len(row)) - sets[row] < most[row]]
+            chosen = hashes[np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) < most[row]]
             ends = np.append(0, np.cumsum(most)).astype(np.int32)
-            rare = pa.ListArray.from_arrays(ends, (chosen >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n.astype(np.int32)), rare], names=["id", "n", "rare"])
+            rare = pa.ListArray.from_arrays(ends, (chosen >> 32).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n.astype(np.int32)), rare], names=["id", "n", "rare"])
 
     return rarest
 
@@ -194,16 +186,18 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(members.join(mixed, "bucket", "left_semi").select("id", "component").distinct())
 
 
-def _pairs_between(docs: DataFrame, unsettled: DataFrame, size: int, percent: int) -> DataFrame:
-    """Distinct (a, b) of different components, among them all that are alike by ``percent`` %.
+def _pairs_between(sets: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) of different components, among them all whose ``sets`` are alike by ``percent`` %.
 
     The first common shingle of such a pair is among the rarest of both sets, and from there on both
-    have at least as many shingles as the pair must have in common.
+    have at least as many shingles as the pair must have in common. Any order of shingles will do for
+    that; the rarest of these sets are the ones that fewest of them share.
     """
-    counted = docs.mapInArrow(_counts(size), "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counters = F.transform("shingles", lambda x: x.bitwiseAND(F.lit(COUNTERS - 1)).cast("int"))
+    counted = sets.select(F.explode(counters).alias("counter")).groupBy("counter").agg(F.count("*").alias("n")).toArrow()
     frequency = np.zeros(COUNTERS, dtype=np.uint8)
     frequency[counted.column("counter").to_numpy()] = 4 * np.log2(counted.column("n").to_numpy())
-    sets = docs.mapInArrow(_rarest(size, percent, frequency), "id long, n int, rare array<int>")
+    sets = sets.mapInArrow(_rarest(percent, frequency), "id long, n int, rare array<int>")
     sets = materialize(sets.join(unsettled, "id"))
     entries = sets.select("id", "component", "n", F.posexplode("rare").alias("at", "shingle"))
     entries = entries.select("shingle", "id", "component", "n", (F.col("n") - F.col("at")).alias("left"))
@@ -229,12 +223,14 @@ def _pairs_between(docs: DataFrame, unsettled: DataFrame, size: int, percent: in
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(doc_id, shingles) of the documents whose ids are in the one column of ``ids``."""
+    texts = docs.select("doc_id", "text").join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(_sets(size), "doc_id long, shingles array<long>"))
+
+
+def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets have 100 * intersection >= percent * union."""
-    pairs = materialize(pairs)
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    sets = materialize(texts.mapInArrow(_sets(size), "doc_id long, shingles array<long>"))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -242,6 +238,19 @@ def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     return pairs.join(left, "a").join(right, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
+def _merged(named: DataFrame, members: DataFrame, components: DataFrame, size: int, percent: int) -> DataFrame:
+    """(component, whole): components that links between documents no leader settles join to one."""
+    unsettled = _unsettled(members, components)
+    if unsettled.isEmpty():
+        return unsettled.select("component", F.col("component").alias("whole"))
+    sets = _whole_sets(named, unsettled.select("id"), size)
+    between = _similar(sets, _pairs_between(sets, unsettled, percent), percent)
+    for side in ("a", "b"):
+        between = between.join(unsettled.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component")), side)
+    merged = smallest_reachable(between.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+    return merged.select(F.col("id").alias("component"), F.col("component_id").alias("whole"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents connected by links of at least ``percent`` % Jaccard similarity of their shingles.
 
@@ -260,19 +269,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     same_set = sketches.filter("n_shingles > 0").groupBy("set_a", "set_b")
     classes = materialize(same_set.agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
     members = _shared_buckets(classes)
-    links = _similar(named, _leader_pairs(members), shingle_words, percent)
+    pairs = materialize(_leader_pairs(members))
+    needed = _whole_sets(named, pairs.select("a").union(pairs.select("b")), shingle_words)
+    links = _similar(needed, pairs, percent)
 
     rows = sketches.drop("bands").join(classes.drop("bands"), ["set_a", "set_b"], "left")
     rows = materialize(rows.select("doc_id", "text_key", "n_shingles", F.coalesce("id", "doc_id").alias("id")))
     several = rows.groupBy("doc_id").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     joined = rows.join(several, "doc_id", "left_semi").filter("doc_id != id")
     components = smallest_reachable(links.union(joined.select("doc_id", "id")))
-    unsettled = _unsettled(members, components)
-    between = _similar(named, _pairs_between(named, unsettled, shingle_words, percent), shingle_words, percent)
-    for side in ("a", "b"):
-        between = between.join(unsettled.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component")), side)
-    merged = smallest_reachable(between.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
-    merged = merged.select(F.col("id").alias("component"), F.col("component_id").alias("whole"))
+    merged = _merged(named, members, components, shingle_words, percent)
     grouped = (
         rows.join(components, "id", "left")
         .withColumn("component", F.coalesce("component_id", "id"))
@@ -280,14 +286,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .select(F.struct("doc_id", "text_key").alias("key"), "n_shingles", F.coalesce("whole", "component").alias("component_id"))
         .distinct()
     )
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key")).alias("key")
-    return (
-        with_document(docs, key)
-        .join(grouped, "key", "left")
-        .select(
-            "document",
-            F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-            "component_id",
-            F.coalesce(F.col("document.doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
-        )
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"))
+    return join_documents(docs, key, grouped).select(
+        "document",
+        F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
+        "component_id",
+        F.coalesce(F.col("document.doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )

@@ -28,6 +28,18 @@ def with_document(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), *columns)
 
 
+def join_documents(docs: DataFrame, key: Column, results: DataFrame, *columns: Column) -> DataFrame:
+    """``document``, ``columns`` of the input row and the columns of the row of ``results`` with its ``key``, if any.
+
+    The struct is built after the join, so that columns nobody selects from it are not shuffled.
+    """
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    flat = docs.select(*[docs[c].alias(n) for c, n in zip(docs.columns, names, strict=True)], key.alias("key"), *columns)
+    joined = flat.join(results, "key", "left")
+    document = F.struct(*[F.col(n).alias(c) for c, n in zip(docs.columns, names, strict=True)])
+    return joined.select(document.alias("document"), *joined.columns[len(names) + 1 :])
+
+
 def count_words(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
