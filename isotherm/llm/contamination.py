@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.terms import count_terms, numbered_terms, query_blocks, query_terms
-from isotherm.llm.words import with_document
+from isotherm.llm.words import join_documents
 from isotherm.session import materialize, ship_package
 
 #: Terms of a segment, about.
@@ -237,16 +237,12 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, toler
         covered_terms(F.collect_set(F.when(~phrase, F.col("range")))).alias("n_near"),
         F.array_sort(F.collect_set(F.when(phrase, F.col("item").cast("string")))).alias("items"),
     )
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key")).alias("key")
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"))
     none = F.lit(0).cast("long")
-    return (
-        with_document(docs, key, count_terms(F.col("text")).alias("n_words"))
-        .join(hits, "key", "left")
-        .select(
-            "document",
-            "n_words",
-            F.coalesce("n_hit", none).alias("n_hit"),
-            F.coalesce("n_near", none).alias("n_near"),
-            F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        )
+    return join_documents(docs, key, hits, count_terms(F.col("text")).alias("n_words")).select(
+        "document",
+        "n_words",
+        F.coalesce("n_hit", none).alias("n_hit"),
+        F.coalesce("n_near", none).alias("n_near"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
