@@ -24,7 +24,7 @@ from isotherm.llm.words import with_document
 from isotherm.session import ship_package
 
 #: Labelled documents of either kind that a model is fitted on, at most, and the characters taken from a longer text.
-TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_CHARS = 2000, 4000, 20_000
+TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_CHARS = 2000, 4000, 6_000
 
 #: Bytes of a window, at most, without the spaces around a word. All lengths fit the table of evidence.
 WINDOW_BYTES = 24
