@@ -78,6 +78,20 @@ def ordered_lags(series: DataFrame, order: list[str], value: str, n: int) -> Dat
     return together.select("*", *lags).where(~F.col("_carried")).drop("_block", "_carried")
 
 
+def ordered_positions(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` with ``idx``, their place from 0 in the order of the columns ``order``, which name each row once.
+
+    A row's place is its rank in its range partition plus the row counts of the partitions before.
+    """
+    # Partitions are written once: computed anew, they could be cut elsewhere.
+    blocks = materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    counts = blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))  # one row per partition
+    before = F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy(*order)) - 1
+    placed = blocks.withColumn("_rank", rank).join(counts.select("_block", F.coalesce(before, F.lit(0)).alias("_before")), "_block")
+    return placed.select(*rows.columns, (F.col("_before") + F.col("_rank")).cast("bigint").alias("idx"))
+
+
 def chrono_split_unkeyed(samples: DataFrame, ts: str, f1: float, f2: float, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Train/test/val cut of one time-ordered series without a single-partition window."""
     indexed = global_index(samples, ts, bucket_seconds)

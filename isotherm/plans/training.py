@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import lstm
 from isotherm.functions.scaling import scale
-from isotherm.operators import features, scalers, training
+from isotherm.operators import features, long_series, scalers, training
 from isotherm.operators.models import select_serving_models
-from isotherm.plans.series import KEYS, load_complete
-from isotherm.session import LARGE_ROW_READ, scoped_conf, work_path
+from isotherm.plans.series import KEYS, LONG_SERIES_LAGS_SQL, load_complete
+from isotherm.session import LARGE_ROW_READ, materialize, scoped_conf, work_path
 from isotherm.sources.tables import read_table
 
 SWEEP_CONFIGS = ["Model 1", "Model 2", "Model 3", "Model 4", "Model 5", "Model 6"]
@@ -120,35 +120,35 @@ def tracked_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("run_name", "station_id", "n_val", F.col("val_mae").alias("error"), F.row_number().over(w).cast("int").alias("rank"))
 
 
-def _fit_general_model(spark: SparkSession, tables_dir: str, job: str, config_name: str, samples_per_shard: int) -> tuple[DataFrame, list[dict]]:
-    """Fit, score, store and log one forecaster for any station.
+def _fit_one_model(
+    spark: SparkSession, tables_dir: str, job: str, cfg: dict, samples: DataFrame, order: list[str], groups: list[str], splits: list[str],
+    samples_per_shard: int, contiguous: bool = False,
+) -> tuple[DataFrame, list[dict]]:
+    """Fit, score, store and log one forecaster over all ``samples`` (``split, features, label`` and their keys).
 
-    Returns the written errors per (station, split) in degrees, and the rows of all epochs. The scaler
-    spans value and lags of all stations. The number of shards follows from the samples alone.
+    Returns the written errors of ``splits`` per group in degrees, and the rows of all epochs. One scaler
+    spans values and lags of all samples. The number of shards follows from the samples alone; with
+    ``contiguous``, the position ``idx`` decides a sample's shard, else a hash of the columns ``order``.
     """
-    cfg = load_configs(spark, tables_dir, [config_name])[0]
     n = int(cfg["n_steps"])
-    lags = features.lag_names(n)
     folder = work_path(spark, job, uuid.uuid4().hex)
     started = dt.datetime.now(dt.timezone.utc)
-    complete = load_complete(spark, tables_dir, n)
-    features.chrono_split(features.to_supervised(complete, KEYS, "day", "value", n), KEYS, "day", cfg["f1"], cfg["f2"]).select(
-        *KEYS, "day", "split", "features", "label"
-    ).write.parquet(f"{folder}/samples")
+    samples.write.parquet(f"{folder}/samples")
     samples = spark.read.parquet(f"{folder}/samples")
     values = F.concat("features", F.array("label"))
     low, high, total = samples.agg(F.min(F.array_min(values)), F.max(F.array_max(values)), F.count(F.lit(1))).first()
     if not total:
         raise ValueError("no complete samples to train on")
     shards = math.ceil(total / samples_per_shard)
+    shard = F.floor(F.col("idx") * shards / total) if contiguous else F.pmod(F.xxhash64(*order), F.lit(shards))
     scaled = samples.select(
-        *KEYS, "day", "split", F.pmod(F.xxhash64("station_id", "day"), F.lit(shards)).alias("shard"),
+        *dict.fromkeys([*groups, *order]), "split", shard.alias("shard"),
         F.transform("features", lambda v: scale(v, F.lit(low), F.lit(high))).alias("features"), scale("label", F.lit(low), F.lit(high)).alias("label"),
     )
-    params, history = training.train_global(scaled, shards, cfg, int(cfg["seed"]), f"{folder}/epochs")
+    params, history = training.train_global(scaled, shards, cfg, int(cfg["seed"]), f"{folder}/epochs", order)
 
     error = F.col("predicted") - F.col("label")
-    training.predict_samples(scaled.where("split != 'train'"), params, int(cfg["num_layers"])).groupBy(*KEYS, "split").agg(
+    training.predict_samples(scaled.where(F.col("split").isin(splits)), params, int(cfg["num_layers"])).groupBy(*groups, "split").agg(
         F.count(F.lit(1)).alias("n"), F.sum(error * error).alias("sq"), (F.sum(F.abs(error)) * (high - low)).alias("abs_error")
     ).write.parquet(f"{folder}/errors")
     scored = spark.read.parquet(f"{folder}/errors")
@@ -158,7 +158,7 @@ def _fit_general_model(spark: SparkSession, tables_dir: str, job: str, config_na
 
     run_id = uuid.uuid4().hex
     ended = dt.datetime.now(dt.timezone.utc)
-    config = read_table(spark, tables_dir, "run_configs").where(F.col("run_name") == config_name)
+    config = read_table(spark, tables_dir, "run_configs").where(F.col("run_name") == cfg["run_name"])
     no_series = F.lit(None).cast("string").alias("series_id")
     config.select(
         F.lit(run_id).alias("run_id"), F.lit(job).alias("experiment"), "run_name", no_series, F.lit("FINISHED").alias("status"),
@@ -182,6 +182,50 @@ def _fit_general_model(spark: SparkSession, tables_dir: str, job: str, config_na
     return scored, history
 
 
+def _fit_general_model(spark: SparkSession, tables_dir: str, job: str, config_name: str, samples_per_shard: int) -> tuple[DataFrame, list[dict]]:
+    """One forecaster for any station, from the samples of all; see :func:`_fit_one_model`."""
+    cfg = load_configs(spark, tables_dir, [config_name])[0]
+    n = int(cfg["n_steps"])
+    samples = features.to_supervised(load_complete(spark, tables_dir, n), KEYS, "day", "value", n)
+    samples = features.chrono_split(samples, KEYS, "day", cfg["f1"], cfg["f2"]).select(*KEYS, "day", "split", "features", "label")
+    return _fit_one_model(spark, tables_dir, job, cfg, samples, [*KEYS, "day"], KEYS, ["test", "val"], samples_per_shard)
+
+
+def long_series_samples(spark: SparkSession, tables_dir: str, n: int, f1: float, f2: float) -> DataFrame:
+    """Complete samples of the hourly series in time order (``idx``), cut into train, test and val."""
+    hourly = read_table(spark, tables_dir, "hourly_readings").select("reading_id", "measured_at", F.col("temp").alias("value"))
+    order = ["measured_at", "reading_id"]
+    complete = features.drop_incomplete(long_series.ordered_lags(hourly, order, "value", n), "value", n)
+    placed = materialize(long_series.ordered_positions(complete, order))
+    total = placed.count()
+    split = F.when(F.col("idx") < int(f1 * total), "train").when(F.col("idx") < int(f2 * total), "test").otherwise("val")
+    lags = F.array(*[F.col(c) for c in reversed(features.lag_names(n))])
+    return placed.select("idx", "measured_at", split.alias("split"), lags.alias("features"), F.col("value").alias("label"))
+
+
+def long_series_splits(samples: DataFrame) -> DataFrame:
+    """Size and span of each split, and the error of repeating the latest value."""
+    return samples.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at"),
+        F.avg(F.abs(F.element_at("features", -1) - F.col("label"))).alias("last_value_mae"),
+    )
+
+
+def train_long_series_job(spark: SparkSession, tables_dir: str, config_name: str = "Script", samples_per_shard: int = 2_000) -> DataFrame:
+    """One forecaster for one long series without a key, and its error per split in degrees.
+
+    No task holds the series: lags and positions come from range partitions, and training takes
+    contiguous shards of samples, whose weights are averaged after every epoch. Also writes the
+    model, its run and its metrics. ``last_value_mae`` is the error of repeating the latest value.
+    """
+    cfg = load_configs(spark, tables_dir, [config_name])[0]
+    samples = long_series_samples(spark, tables_dir, int(cfg["n_steps"]), cfg["f1"], cfg["f2"])
+    scored, _ = _fit_one_model(
+        spark, tables_dir, "train_long_series", cfg, samples, ["idx"], [], ["train", "test", "val"], samples_per_shard, contiguous=True
+    )
+    return long_series_splits(samples).join(scored, "split").select("split", "n_rows", "first_at", "last_at", "last_value_mae", (F.col("abs_error") / F.col("n")).alias("mae"))
+
+
 def train_global_job(spark: SparkSession, tables_dir: str, config_name: str = "Compact 16", samples_per_shard: int = 10_000) -> DataFrame:
     """One forecaster over every station's samples, trained epoch by epoch across shards.
 
@@ -210,3 +254,15 @@ def refresh_general_model_job(spark: SparkSession, tables_dir: str, config_name:
         "station_id", F.col("n").alias("n_val"), F.coalesce("own_model", F.lit(False)).alias("own_model"),
         (F.col("abs_error") / F.col("n")).alias("mae"), F.lit(overall).cast("double").alias("run_error"),
     )
+
+
+# long_series_splits for cuts at 0.9 and 0.95.
+LONG_SERIES_SPLITS_SQL = f"""
+WITH complete AS (
+  SELECT *, row_number() OVER (ORDER BY measured_at, reading_id) - 1 AS idx, count(*) OVER () AS total
+  FROM ({LONG_SERIES_LAGS_SQL}) l
+  WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ["value", *features.lag_names(N_LAGS)])})
+SELECT CASE WHEN idx < floor(0.9::DOUBLE * total) THEN 'train' WHEN idx < floor(0.95::DOUBLE * total) THEN 'test' ELSE 'val' END AS split,
+       count(*) AS n_rows, min(measured_at) AS first_at, max(measured_at) AS last_at, avg(abs(lag_1 - value)) AS last_value_mae
+FROM complete GROUP BY 1
+"""

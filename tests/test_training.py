@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.functions import lstm
 from isotherm.operators import training
 from isotherm.operators.models import select_serving_models, validate_models
 from isotherm.plans import series as S
 from isotherm.plans import training as TR
 from isotherm.session import work_path
 from isotherm.sources.tables import read_table
+from tests.oracle import assert_same
 
 TINY = {
     "run_name": "tiny", "n_steps": 7, "hidden_size": 4, "num_layers": 2, "lr": 0.01, "epochs": 3,
@@ -50,6 +52,18 @@ def test_split_counts_and_error_laws(spark, sf001):
             assert mae >= abs(bias) - 1e-12
 
 
+def test_val_loss_is_the_mean_of_batch_means(spark, sf001):
+    cfg = TINY | {"batch_size": 5}
+    samples = _samples(spark, sf001)
+    by_station = samples.toPandas().sort_values("day").groupby("station_id")
+    for row in training.train_per_series(samples, [cfg]).collect():
+        own = by_station.get_group(row.station_id)[row.n_train : row.n_train + row.n_test]
+        params = lstm.params_from_flat(dict(zip(row.w_names, row.w_values)), 4, 2)
+        squares = (lstm.predict_batched(params, np.stack(own["features"]), 2) - own["label"].to_numpy()) ** 2
+        batches = [squares[i : i + 5].mean() for i in range(0, len(squares), 5)]
+        assert np.isclose(row.val_loss, np.mean(batches), rtol=1e-4)
+
+
 def test_split_labels_use_double_arithmetic():
     labels = training.split_labels(90, 0.7, 0.85)
     assert (labels == "train").sum() == 62
@@ -86,6 +100,24 @@ def test_global_model_does_not_depend_on_partitioning(spark, sf001, tmp_path):
     assert all(np.array_equal(a[name], b[name]) for name in a)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_long_series_splits_equal_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    samples = TR.long_series_samples(spark, tables, 7, 0.9, 0.95)
+    assert_same(TR.long_series_splits(samples), tables, TR.LONG_SERIES_SPLITS_SQL)
+
+
+def test_one_long_series_trains_in_contiguous_shards(spark, sf001):
+    rows = {r.split: r for r in TR.train_long_series_job(spark, sf001, "Compact 8", samples_per_shard=300).collect()}
+    assert set(rows) == {"train", "test", "val"} and all(0 < r.mae < 10 for r in rows.values())
+    assert rows["train"].last_at < rows["test"].first_at <= rows["test"].last_at < rows["val"].first_at
+    written = _tables(spark, "train_long_series")
+    assert [r.valid for r in validate_models(written["models"]).collect()] == [True]
+    logged = {r.key: r["count"] for r in written["run_metrics"].where("value IS NOT NULL").groupBy("key").count().collect()}
+    assert logged["val_loss"] == logged["lr"] == 20
+    assert np.isclose(written["run_metrics"].where("key = 'Error'").first().value, rows["val"].mae)
+
+
 def test_refreshed_general_model_goes_into_service(spark, sf001):
     rows = TR.refresh_general_model_job(spark, sf001).collect()
     expected = S.load_split(spark, sf001).where("split = 'val'").groupBy("station_id").count().collect()
