@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.scaling import scale
 from isotherm.operators import errors, features, long_series, profiling, scalers
 from isotherm.session import work_path
-from isotherm.sources import curation
+from isotherm.sources import curation, exports
 from isotherm.sources import readings as rd
 from isotherm.sources.tables import read_table
 
@@ -236,6 +236,11 @@ def long_series_lags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_series.ordered_lags(hourly, ["measured_at", "reading_id"], "value", N_LAGS)
 
 
+def import_csv_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather exports in CSV loaded into one daily series per place; rejects go to their own table."""
+    return exports.import_exports(read_table(spark, tables_dir, "csv_exports"), work_path(spark, "import_csv_exports"))
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _LAGS_SQL = ", ".join(f"lag(value, {i}) OVER w AS lag_{i}" for i in range(1, N_LAGS + 1))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import lstm
 from isotherm.functions.scaling import scale
-from isotherm.operators import features, long_series, scalers, training
-from isotherm.operators.models import select_serving_models
+from isotherm.operators import errors, features, long_series, scalers, training
+from isotherm.operators.models import score_windows, select_serving_models
 from isotherm.plans.series import KEYS, LONG_SERIES_LAGS_SQL, load_complete
 from isotherm.session import LARGE_ROW_READ, materialize, scoped_conf, work_path
-from isotherm.sources.tables import read_table
+from isotherm.sources import exports
+from isotherm.sources.tables import MODELS, read_table
 
 SWEEP_CONFIGS = ["Model 1", "Model 2", "Model 3", "Model 4", "Model 5", "Model 6"]
 N_LAGS = 7
@@ -41,52 +42,58 @@ def load_configs(spark: SparkSession, tables_dir: str, names: list[str]) -> list
     return [found[n] for n in names]
 
 
-def scaled_samples(complete: DataFrame, per_column: bool, n: int = N_LAGS) -> DataFrame:
-    """Samples scaled with a (0, 1) scaler fitted per station on all its complete rows."""
+def scaled_samples(complete: DataFrame, per_column: bool, n: int = N_LAGS, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
+    """Samples scaled to (``lo``, ``hi``) with a scaler fitted per station on all its complete rows."""
     if per_column:
-        out = scalers.scale_samples_per_column(complete, KEYS, "day", "value", n)
+        out = scalers.scale_samples_per_column(complete, KEYS, "day", "value", n, lo, hi)
     else:
         cols = scalers.scaler_columns("value", n)
         b = scalers.with_window_bounds(complete, KEYS, cols, per_column=False)
-        feats = F.array(*[scale(F.col(c), "_min", "_max") for c in reversed(features.lag_names(n))])
+        feats = F.array(*[scale(F.col(c), "_min", "_max", lo, hi) for c in reversed(features.lag_names(n))])
         out = b.select(
-            *KEYS, "day", feats.alias("features"), scale("value", "_min", "_max").alias("label"), F.col("value").alias("raw_label"),
+            *KEYS, "day", feats.alias("features"), scale("value", "_min", "_max", lo, hi).alias("label"), F.col("value").alias("raw_label"),
             F.col("_min").alias("value_min"), F.col("_max").alias("value_max"),
         )
-    return out.withColumn("lo", F.lit(0.0)).withColumn("hi", F.lit(1.0))
+    return out.withColumn("lo", F.lit(float(lo))).withColumn("hi", F.lit(float(hi)))
 
 
-def stored_scalers(complete: DataFrame, per_column: bool, n: int = N_LAGS) -> DataFrame:
+def stored_scalers(complete: DataFrame, per_column: bool, n: int = N_LAGS, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
     """``station_id, scaler``: the bounds array kept with each model (entries value, lag_i; or all)."""
     cols = scalers.scaler_columns("value", n)
     if per_column:
         wide = scalers.fit_minmax_wide(complete, KEYS, cols)
         entries = [
-            F.struct(F.lit(c).alias("column"), F.col(f"min_{c}").alias("data_min"), F.col(f"max_{c}").alias("data_max"), F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
+            F.struct(F.lit(c).alias("column"), F.col(f"min_{c}").alias("data_min"), F.col(f"max_{c}").alias("data_max"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
             for c in cols
         ]
         return wide.select(*KEYS, F.array(*entries).alias("scaler"))
-    g = scalers.fit_minmax_global(complete, KEYS, cols)
+    g = scalers.fit_minmax_global(complete, KEYS, cols, lo, hi)
     entry = F.struct(F.lit("all").alias("column"), "data_min", "data_max", "lo", "hi")
     return g.select(*KEYS, F.array(entry).alias("scaler"))
 
 
 def _train(spark: SparkSession, tables_dir: str, job: str, config_names: list[str], per_column: bool, with_error: bool) -> DataFrame:
-    """Prepare, train, write and log; returns the written table of trained models."""
+    """Train configurations on every station's daily series; returns the written table of trained models."""
     configs = load_configs(spark, tables_dir, config_names)
     steps = {int(c["n_steps"]) for c in configs}
     if len(steps) > 1:
         raise ValueError(f"configurations trained together need one lag count, not {sorted(steps)}")
-    n = steps.pop()
-    complete = load_complete(spark, tables_dir, n)
+    return _train_series(spark, tables_dir, job, configs, load_complete(spark, tables_dir, steps.pop()), per_column, with_error)
+
+
+def _train_series(
+    spark: SparkSession, tables_dir: str, job: str, configs: list[dict], complete: DataFrame, per_column: bool, with_error: bool, lo: float = 0.0, hi: float = 1.0
+) -> DataFrame:
+    """Prepare, train, write and log configurations of one lag count on complete lag rows; returns the trained models without weights."""
+    n, names = int(configs[0]["n_steps"]), [c["run_name"] for c in configs]
     samples_path = work_path(spark, job, "samples")
-    scaled_samples(complete, per_column, n).write.mode("overwrite").parquet(samples_path)
+    scaled_samples(complete, per_column, n, lo, hi).write.mode("overwrite").parquet(samples_path)
     trained_path = work_path(spark, job, "trained")
     training.train_per_series(spark.read.parquet(samples_path), configs).write.mode("overwrite").parquet(trained_path)
     trained = spark.read.parquet(trained_path)
-    config_table = read_table(spark, tables_dir, "run_configs").where(F.col("run_name").isin(config_names))
+    config_table = read_table(spark, tables_dir, "run_configs").where(F.col("run_name").isin(names))
     runs, metrics, models = training.tracking_tables(
-        trained, job, config_table, "per_column" if per_column else "global", stored_scalers(complete, per_column, n), with_error
+        trained, job, config_table, "per_column" if per_column else "global", stored_scalers(complete, per_column, n, lo, hi), with_error
     )
     runs.write.mode("overwrite").parquet(work_path(spark, job, "runs"))
     metrics.write.mode("overwrite").parquet(work_path(spark, job, "run_metrics"))
@@ -105,12 +112,42 @@ def train_per_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training script: a 'Script' forecaster per station with a global scaler, error per split in degrees."""
     trained = _train(spark, tables_dir, "train_and_evaluate", ["Script"], per_column=False, with_error=False)
+    return _errors_by_split(trained)
+
+
+def _errors_by_split(trained: DataFrame) -> DataFrame:
     rows = trained.select("station_id", F.inline(F.arrays_zip(
         F.col("split_names").alias("split"), F.col("split_n").alias("n_rows"), F.col("split_mae").alias("mae"), F.col("split_bias").alias("bias")
     )))
     return rows.select("station_id", "split", F.col("n_rows").cast("bigint").alias("n_rows"), "mae", "bias")
 
 
+def train_prototype_job(spark: SparkSession, tables_dir: str, config_name: str = "Prototype") -> DataFrame:
+    """One forecaster per place from its CSV history, then the place's last-30-days extract scored without refitting.
+
+    The scaler spans (-1, 1), a pair of bounds per column. The extract is scored with the stored models and
+    scalers, and its samples use its own rows only. Returns the error in degrees per ``location`` and
+    ``part``: ``train``, ``test`` and ``val`` of the history, and ``new``.
+    """
+    configs = load_configs(spark, tables_dir, [config_name])
+    n = int(configs[0]["n_steps"])
+    files = read_table(spark, tables_dir, "csv_exports")
+
+    def complete(kind: str) -> DataFrame:
+        series = exports.import_exports(files.where(F.col("kind") == kind), work_path(spark, "train_prototype", kind))
+        series = series.select(F.col("location").alias("station_id"), "day", "value")
+        return features.drop_incomplete(features.lag_features(series, KEYS, "day", "value", n), "value", n)
+
+    trained = _train_series(spark, tables_dir, "train_prototype", configs, complete("history"), per_column=True, with_error=True, lo=-1.0, hi=1.0)
+    models = spark.read.schema(MODELS).parquet(work_path(spark, "train_prototype", "models"))
+    extract = features.to_supervised(complete("last30days"), KEYS, "day", "value", n)
+    windows = extract.join(models.select("run_id", F.col("series_id").alias("station_id")), "station_id")
+    scored = score_windows(windows, models, ["station_id", "day"], passthrough=["label"])
+    scored = scored.select("station_id", F.lit("new").alias("split"), F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    new = errors.forecast_errors(scored, ["station_id", "split"]).select("station_id", "split", "n_rows", "mae", "bias")
+    return _errors_by_split(trained).unionByName(new).withColumnsRenamed({"station_id": "location", "split": "part"})
+
+
 def tracked_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six tracked configurations trained for every station, logged, and ranked per station and split."""
     trained = _train(spark, tables_dir, "tracked_sweep", SWEEP_CONFIGS, per_column=True, with_error=True)

@@ -144,7 +144,17 @@ MODELS = T.StructType(
     ]
 )
 
+CSV_EXPORTS = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
+    "csv_exports": CSV_EXPORTS,
     "hourly_readings": T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("measured_at", T.TimestampType()), T.StructField("temp", T.DoubleType())]),
     "readings": READINGS,
     "stations": STATIONS,
