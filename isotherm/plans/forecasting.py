@@ -33,17 +33,21 @@ def _lags_array(n: int) -> Column:
     return F.array(*[F.col(name) for name in features.lag_names(n)])
 
 
-def _samples_for_models(series: DataFrame, meta: DataFrame, n_max: int) -> DataFrame:
+def _samples_for_models(series: DataFrame, meta: DataFrame, n_max: int, ahead: int = 0) -> DataFrame:
     """Samples of each model's station with that model's window length.
 
+    With ``ahead``, ``actuals`` holds the value and those of the next rows, so many in all.
+
     ``meta`` holds ``run_id, station_id, n``; rows are complete when the value and the
     first n lags are numbers; features are those lags oldest first.
     """
     lagged = features.lag_features(series, ["station_id"], "day", "value", n_max).withColumn("_lags", _lags_array(n_max))
-    joined = lagged.join(meta, "station_id")
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    actuals = [F.array(*[F.lead("value", k).over(by_day) for k in range(ahead)]).alias("actuals")] if ahead else []
+    joined = lagged.select("*", *actuals).join(meta, "station_id")
     first_n = F.slice("_lags", 1, F.col("n"))
     complete = features.is_number("value") & F.forall(first_n, lambda v: v.isNotNull() & ~F.isnan(v))
-    return joined.where(complete).select("run_id", "station_id", "day", F.reverse(first_n).alias("features"), F.col("value").alias("label"))
+    return joined.where(complete).select("run_id", "station_id", "day", F.reverse(first_n).alias("features"), F.col("value").alias("label"), *(["actuals"] if ahead else []))
 
 
 def _models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,31 +95,43 @@ def _split_fractions(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", F.when(ok, f1).alias("_f1"), F.when(ok, f2).alias("_f2"))
 
 
+def _label_splits(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``rows`` (one per run, station and day) with ``split``, by the fractions their run has logged."""
+    known = rows.join(_split_fractions(runs), "run_id", "left")
+    w = Window.partitionBy("run_id", "station_id")
+    idx, n = F.row_number().over(w.orderBy("day")) - 1, F.count(F.lit(1)).over(w)
+    placed = known.withColumn("_idx", idx).withColumn("_n", n)
+    cuts = [F.floor(F.coalesce(c, F.lit(default)) * F.col("_n")) for c, default in zip(("_f1", "_f2"), DEFAULT_SPLIT)]
+    split = F.when(F.col("_idx") < cuts[0], "train").when(F.col("_idx") < cuts[1], "test").otherwise("val")
+    return placed.select(*rows.columns, split.alias("split"))
+
+
 def backtest_job(spark: SparkSession, tables_dir: str, keep_features: bool = False) -> DataFrame:
     """Per-station model predictions over history, labelled by the run's split, in degrees."""
-    preds = lstm_predictions(spark, tables_dir)
-    fr = _split_fractions(read_table(spark, tables_dir, "runs"))
-    joined = preds.join(fr, "run_id", "left").select(
-        "run_id",
-        "station_id",
-        "day",
-        F.col("label").alias("actual"),
-        F.col("prediction").alias("predicted"),
-        F.coalesce("_f1", F.lit(DEFAULT_SPLIT[0])).alias("f1"),
-        F.coalesce("_f2", F.lit(DEFAULT_SPLIT[1])).alias("f2"),
-        "last_value",
-        "window_mean",
-    )
-    w = Window.partitionBy("run_id", "station_id").orderBy("day")
-    n = F.count(F.lit(1)).over(Window.partitionBy("run_id", "station_id"))
-    staged = joined.withColumn("_idx", F.row_number().over(w) - 1).withColumn("_n", n)
-    split = (
-        F.when(F.col("_idx") < F.floor(F.col("f1") * F.col("_n")), F.lit("train"))
-        .when(F.col("_idx") < F.floor(F.col("f2") * F.col("_n")), F.lit("test"))
-        .otherwise(F.lit("val"))
-    )
+    labelled = _label_splits(lstm_predictions(spark, tables_dir), read_table(spark, tables_dir, "runs"))
     extra = ["last_value", "window_mean"] if keep_features else []
-    return staged.select("run_id", "station_id", "day", split.alias("split"), "actual", "predicted", *extra)
+    return labelled.select("run_id", "station_id", "day", "split", F.col("label").alias("actual"), F.col("prediction").alias("predicted"), *extra)
+
+
+def horizon_errors_job(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Each stored model's error by days ahead, forecasting from every start in its holdout.
+
+    Every step is fed back into the window. Step k is compared with the k-th row of the station's series
+    from the start on, whatever the calendar; steps without a value there are left out. ``last_value_mae``
+    is the error of repeating the latest value of the first window.
+    """
+    station_models = _station_models(spark, tables_dir)
+    meta = station_models.select("run_id", F.col("series_id").alias("station_id"), F.col("config.n_steps").alias("n"))
+    samples = _samples_for_models(load_daily(spark, tables_dir), meta, _max_steps(meta, "n"), horizon)
+    starts = _label_splits(samples, read_table(spark, tables_dir, "runs")).where("split = 'val'")
+    starts = starts.withColumn("last_value", F.element_at("features", -1))
+    scored = mdl.score_windows(starts, station_models, ["station_id", "day"], horizon=horizon, passthrough=["actuals", "last_value"])
+    pairs = scored.withColumn("actual", F.element_at("actuals", F.col("step"))).where(features.is_number("actual"))
+    error = F.col("prediction") - F.col("actual")
+    return pairs.groupBy("run_id", "station_id", "step").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("last_value") - F.col("actual"))).alias("last_value_mae"),
+    )
 
 
 def model_holdout_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
