@@ -45,16 +45,24 @@ def required_tensors(config: Column | str = "config") -> Column:
     return F.concat(F.flatten(F.transform(layers, layer)), tail)
 
 
-def validate_models(models: DataFrame) -> DataFrame:
-    """Per model: ``valid``, the first missing or mis-sized tensor, and the size of those present."""
-    req = required_tensors("config")
+def _present_size(tensor: Column) -> Column:
+    return F.size(F.try_element_at(F.col("weights"), tensor["name"]))
+
+
+def first_bad_tensor() -> Column:
+    """Name of a model's first missing or mis-sized tensor; null if it has all."""
 
-    def present_size(r: Column) -> Column:
-        return F.size(F.try_element_at(F.col("weights"), r["name"]))
+    def bad(tensor: Column) -> Column:
+        return F.try_element_at(F.col("weights"), tensor["name"]).isNull() | (_present_size(tensor) != tensor["size"])
 
-    bad = F.filter(req, lambda r: F.try_element_at(F.col("weights"), r["name"]).isNull() | (present_size(r) != r["size"]))
-    n_params = F.aggregate(req, F.lit(0).cast("long"), lambda acc, r: acc + F.coalesce(present_size(r).cast("long"), F.lit(0).cast("long")))
-    staged = models.select("run_id", "series_id", F.get(bad, 0)["name"].alias("bad_tensor"), n_params.alias("n_params"))
+    return F.get(F.filter(required_tensors("config"), bad), 0)["name"]
+
+
+def validate_models(models: DataFrame) -> DataFrame:
+    """Per model: ``valid``, the first missing or mis-sized tensor, and the size of those present."""
+    none = F.lit(0).cast("long")
+    n_params = F.aggregate(required_tensors("config"), none, lambda acc, r: acc + F.coalesce(_present_size(r).cast("long"), none))
+    staged = models.select("run_id", "series_id", first_bad_tensor().alias("bad_tensor"), n_params.alias("n_params"))
     return staged.select("run_id", "series_id", F.col("bad_tensor").isNull().alias("valid"), "bad_tensor", "n_params")
 
 
@@ -62,19 +70,18 @@ def select_serving_models(models: DataFrame, runs: DataFrame) -> DataFrame:
     """Per station (and one general row, ``station_id`` null): the latest finished run's model.
 
     Latest is the greatest ``end_time``, ties by the greatest ``run_id``. Validity is
-    reported, not used for the choice.
+    reported, not used for the choice. It is read off the model's own row, so tensors are scanned once.
     """
     finished = runs.where((F.col("status") == "FINISHED") & F.col("end_time").isNotNull()).select("run_id", "end_time")
-    validity = validate_models(models).select("run_id", "valid")
-    cands = models.join(finished, "run_id").join(validity, "run_id").select(
+    checked = models.select(
         F.col("series_id").alias("station_id"),
         "run_id",
-        "end_time",
         F.col("config.n_steps").alias("n_steps"),
         F.col("config.hidden_size").alias("hidden_size"),
         F.col("config.num_layers").alias("num_layers"),
-        "valid",
+        first_bad_tensor().isNull().alias("valid"),
     )
+    cands = checked.join(finished, "run_id")
     best = cands.groupBy("station_id").agg(F.max(F.struct("end_time", "run_id", "n_steps", "hidden_size", "num_layers", "valid")).alias("_m"))
     return best.select("station_id", *[F.col(f"_m.{c}").alias(c) for c in ["run_id", "end_time", "n_steps", "hidden_size", "num_layers", "valid"]])
 

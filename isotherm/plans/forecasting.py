@@ -65,9 +65,7 @@ def select_serving_models_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _station_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = _models(spark, tables_dir)
-    valid = mdl.validate_models(models).where("valid").select("run_id")
-    return models.join(valid, "run_id").where(F.col("series_id").isNotNull())
+    return _models(spark, tables_dir).where(F.col("series_id").isNotNull() & mdl.first_bad_tensor().isNull())
 
 
 def lstm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +159,7 @@ def forecast_skill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _next_day_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: its serving model, the latest window of that model's length, and the error if any."""
-    serving = mdl.select_serving_models(_models(spark, tables_dir), read_table(spark, tables_dir, "runs"))
+    serving = materialize(mdl.select_serving_models(_models(spark, tables_dir), read_table(spark, tables_dir, "runs")))
     n_max = _max_steps(serving)
     windows = features.latest_window(load_daily(spark, tables_dir), ["station_id"], "day", "value", n_max).drop("complete")
     chosen = mdl.serving_model_for(windows, serving)
@@ -178,9 +176,9 @@ def _next_day_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, tables_dir: str, horizon: int) -> tuple[DataFrame, DataFrame]:
-    inputs = _next_day_inputs(spark, tables_dir)
+    inputs = materialize(_next_day_inputs(spark, tables_dir))  # one row per station
     ready = inputs.where(F.col("error").isNull()).select("run_id", "station_id", F.col("window").alias("features"))
-    scored = mdl.score_windows(ready, _models(spark, tables_dir), ["station_id"], horizon=horizon)
+    scored = mdl.score_windows(ready, _models(spark, tables_dir), ["station_id"], horizon=horizon, reuse_input=False)
     return inputs, scored
 
 
@@ -231,7 +229,7 @@ def score_parsed(parsed: DataFrame, serving: DataFrame, models: DataFrame, id_co
 def score_requests_frame(requests: DataFrame, models: DataFrame, runs: DataFrame) -> DataFrame:
     """Answer forecast requests (one row per request id) with a response or an error."""
     parsed = rq.parse_requests(rq.distinct_requests(requests), "text_input", None)
-    serving = mdl.select_serving_models(models, runs)
+    serving = materialize(mdl.select_serving_models(models, runs))
     scored = score_parsed(parsed, serving, models, "request_id", station_key("station_id"))
     response = F.when(F.col("forecast").isNotNull(), forecast_response(two_decimals(F.col("forecast"))))
     return scored.select("request_id", "client_ip", "run_id", "forecast", response.alias("response"), "error")
@@ -246,7 +244,7 @@ def file_forecasts_frame(files: DataFrame, models: DataFrame, runs: DataFrame) -
     """Forecast for each inbox file from its first line, with the general model only."""
     texts = rq.request_files_text(files)
     parsed = rq.parse_requests(texts, "request_text", None)
-    serving = mdl.select_serving_models(models, runs)
+    serving = materialize(mdl.select_serving_models(models, runs))
     scored = score_parsed(parsed, serving, models, "file_path", None)
     t = two_decimals(F.col("forecast"))
     message = F.when(F.col("error").isNull(), forecast_message(t)).otherwise(F.concat(F.lit("Invalid request: "), F.col("error")))
@@ -272,7 +270,7 @@ def score_new_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A last-30-days extract scored with stored scalers and serving models, no refit."""
     daily = load_daily(spark, tables_dir).where(F.col("day").between(F.lit(NEW_DATA_START).cast("date"), F.lit(NEW_DATA_END).cast("date")))
     models = _models(spark, tables_dir)
-    serving = mdl.select_serving_models(models, read_table(spark, tables_dir, "runs"))
+    serving = materialize(mdl.select_serving_models(models, read_table(spark, tables_dir, "runs")))
     stations = daily.select("station_id").distinct()
     chosen = mdl.serving_model_for(stations, serving).where(F.col("model_valid")).select("station_id", "run_id", F.col("n_steps").alias("n"))
     n_max = _max_steps(serving)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from isotherm.plans import forecasting as FC
 from isotherm.plans import monitoring as M
 from isotherm.plans import requests as R
 from isotherm.plans import series as S
@@ -54,3 +55,10 @@ def test_usage_filter_reaches_the_scan(spark, sf001):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert re.search(r"PushedFilters: \[.*EqualTo\(handler,/predict\).*EqualTo\(status,200\)", formatted)
+
+
+def test_serving_models_are_chosen_in_one_scan_of_tensors(spark, sf001):
+    formatted = FC.select_serving_models_job(spark, sf001)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert len(re.findall(r"ReadSchema: struct<.*weights", formatted)) == 1
