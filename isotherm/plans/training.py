@@ -248,7 +248,7 @@ def long_series_splits(samples: DataFrame) -> DataFrame:
     )
 
 
-def train_long_series_job(spark: SparkSession, tables_dir: str, config_name: str = "Script", samples_per_shard: int = 2_000) -> DataFrame:
+def train_long_series_job(spark: SparkSession, tables_dir: str, config_name: str = "Script", samples_per_shard: int = 10_000) -> DataFrame:
     """One forecaster for one long series without a key, and its error per split in degrees.
 
     No task holds the series: lags and positions come from range partitions, and training takes
