@@ -4,8 +4,9 @@ Vectors are grouped into posting lists around centroids. A vector near the bound
 is written to each of them, so a query rarely has to look far. The centroids are few enough for every
 task's memory and are searched over a graph of near centroids. A query reads the lists whose
 centroids are at most a certain ratio further away than the nearest ones; the ratio is fitted so that
-they hold nearly all neighbours of sampled vectors. Lists longer than others are
-split into blocks, so that each task compares blocks of bounded size.
+they hold nearly all neighbours of sampled vectors. Short lists travel to their task together and long
+ones in parts, so that each task holds a bounded number of vectors; a query is compared with the lists it
+chose and with no others.
 
 For the inner product, vectors are lifted by one coordinate to equal length; the nearest lifted
 vector then has the largest product. Equal vectors are searched once, whatever their number.
@@ -14,6 +15,7 @@ vector then has the largest product. Equal vectors are searched once, whatever t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -39,14 +41,14 @@ READ_RATIO, READ_REFERENCE = 1.35, 3
 #: The part of sampled vectors' neighbours that the lists read must hold, and how many vectors are tried.
 READ_SHARE, READ_TRIALS = 0.97, 500
 
-#: Vectors and queries that a task compares at once.
+#: Vectors and queries that a task holds at once.
 BLOCK_VECTORS, BLOCK_QUERIES = 8_000, 4_000
 
 #: Neighbours of a centroid in the graph, and random links beside them.
 LINKS, SHORTCUTS = 20, 4
 
-#: Centroids that a search keeps in view for a vector to be stored. A query sees all.
-STORE_VIEW = 24
+#: Centroids that a search over the graph keeps in view at first, and at most: beyond, it costs more than a comparison with all.
+FIRST_VIEW, WIDEST_VIEW = 24, 192
 
 
 class Centroids(NamedTuple):
@@ -136,59 +138,111 @@ def fit_read_ratio(index: Centroids, sample: np.ndarray, k: int) -> float:
         near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
         far = 2 - 2 * lift(sample[query], index.longest) @ index.points.T
         reference = np.sort(far, axis=1)[:, min(READ_REFERENCE, far.shape[1]) - 1]
-        lists, distance = near_centroids(index, lift(sample[near.ravel()], index.longest), STORE_VIEW)
+        lists, distance = near_centroids(index, lift(sample[near.ravel()], index.longest), FIRST_VIEW)
         held = distance[:, :COPIES] <= np.maximum(distance[:, :1], 1e-6) * COPY_RATIO
         reached = np.where(held, far[np.repeat(np.arange(len(query)), k)[:, None], lists[:, :COPIES]], np.inf).min(axis=1)
         needed.append(reached / np.maximum(np.repeat(reference, k), 1e-6))
     return max(READ_RATIO, float(np.quantile(np.concatenate(needed), READ_SHARE)))
 
 
-def _near_lists(index: Centroids, view: int, most: int, ratio: float, reference: int):
-    """Add to each row the lists whose centroids are near its vector."""
+def lists_to_store(index: Centroids, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list) for each list that keeps a copy of the lifted vectors: the nearest, and others hardly further away."""
+    ids, far = near_centroids(index, points, FIRST_VIEW)
+    held = far <= np.maximum(far[:, :1], 1e-6) * COPY_RATIO
+    held[:, COPIES:] = False
+    return np.nonzero(held)[0], ids[held]
 
-    def near_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def lists_to_read(index: Centroids, queries: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list) for every list within the distance ratio of the lifted queries.
+
+    The view over the graph widens for queries that have all centroids in view within the ratio, until
+    one lies beyond it.
+    """
+    rows, lists = [], []
+    open_rows, view = np.arange(len(queries)), FIRST_VIEW
+    while len(open_rows):
+        ids, far = near_centroids(index, queries[open_rows], view if view <= WIDEST_VIEW else len(index.points))
+        reference = far[:, min(READ_REFERENCE, far.shape[1]) - 1]
+        within = far <= np.maximum(reference, 1e-6)[:, None] * ratio
+        settled = ~within[:, -1] | (far.shape[1] == len(index.points))
+        at, place = np.nonzero(within & settled[:, None])
+        rows.append(open_rows[at])
+        lists.append(ids[at, place])
+        open_rows, view = open_rows[~settled], 2 * view
+    rows, lists = np.concatenate(rows), np.concatenate(lists)
+    order = np.argsort(rows, kind="stable")
+    return rows[order], lists[order]
+
+
+def _with_lists(index: Centroids, choose):
+    """Add to each row the lists that ``choose`` gives for its vector."""
+
+    def with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(64, min(1024, (1 << 20) // len(index.points)))
         for batch in batches:
-            step = max(64, min(1024, (1 << 18) // view))
             for at in range(0, batch.num_rows, step):
                 rows = batch.slice(at, step)
-                ids, far = near_centroids(index, lift(_matrix(rows.column("vector")), index.longest), view)
-                near = far <= np.maximum(far[:, min(reference, far.shape[1]) - 1 :][:, :1], 1e-6) * ratio
-                near[:, most:] = False
-                ends = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, ids[near].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, "lists"])
+                row, lists = choose(index, lift(_matrix(rows.column("vector")), index.longest))
+                ends = np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)
+                column = pa.ListArray.from_arrays(ends, lists.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*rows.columns, column], names=[*rows.schema.names, "lists"])
+
+    return with_lists
 
-    return near_lists
+
+def best_in_lists(asked: np.ndarray, chosen: list[np.ndarray], vectors: np.ndarray, names: np.ndarray, lists: np.ndarray, k: int):
+    """(query row, vector row, score) of each query's ``k`` best vectors in the lists it chose.
+
+    ``names`` and ``lists`` have the name and the list of each vector; a vector in several lists counts once.
+    Ties go to the smaller name.
+    """
+    by_list = np.argsort(lists, kind="stable")
+    known, starts = np.unique(lists[by_list], return_index=True)
+    members = dict(zip(known.tolist(), np.split(by_list, starts[1:]), strict=True))
+    parts = []
+    for at in range(0, len(asked), 256):
+        wanted = np.concatenate(chosen[at : at + 256])
+        wanting = np.repeat(np.arange(at, at + len(chosen[at : at + 256])), [len(c) for c in chosen[at : at + 256]])
+        found = []
+        for name in np.unique(wanted).tolist():
+            held, query = members.get(name), wanting[wanted == name]
+            if held is None:
+                continue
+            scores = asked[query] @ vectors[held].T
+            # All that reach the k-th best score, so that no tie is lost.
+            least = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k] if len(held) > k else -np.inf
+            row, column = np.nonzero(scores >= least)
+            found.append((query[row], held[column], scores[row, column]))
+        if not found:
+            continue
+        query, vector, score = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((names[vector], query))
+        query, vector, score = query[order], vector[order], score[order]
+        first = np.append(True, (query[1:] != query[:-1]) | (names[vector[1:]] != names[vector[:-1]]))
+        query, vector, score = query[first], vector[first], score[first]
+        order = np.lexsort((names[vector], -score, query))
+        query, vector, score = query[order], vector[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        parts.append((query[best], vector[best], score[best]))
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
 def _compare(k: int):
-    """The ``k`` best of a block's vectors for each of its queries; ties go to the smaller id."""
+    """The ``k`` best vectors of a block for each of its queries, from the lists that the query chose."""
 
     def compare(queries: pa.Table, stored: pa.Table) -> pa.Table:
-        ids, once = np.unique(stored.column("id").to_numpy(), return_index=True)
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if len(ids) and len(queries):
-            vectors = _matrix(stored.column("vector"))[once]
-            names, asked = queries.column("id").to_numpy(), _matrix(queries.column("vector"))
-            parts = []
-            for at in range(0, len(names), 256):
-                scores = asked[at : at + 256] @ vectors.T
-                if len(ids) > k:  # all that reach the k-th best score, so that no tie is lost
-                    least = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
-                    query, vector = np.nonzero(scores >= least)
-                else:
-                    query, vector = (x.ravel() for x in np.indices(scores.shape))
-                value = scores[query, vector]
-                order = np.lexsort((vector, -value, query))
-                query, vector, value = query[order], vector[order], value[order]
-                rank = np.arange(len(query)) - np.searchsorted(query, query)
-                best = rank < k
-                parts.append((names[at + query[best]], vector[best], value[best]))
-            found = [np.concatenate(x) for x in zip(*parts, strict=True)]
-            members = stored.column("members").combine_chunks().take(pa.array(once[found[1]]))
-        else:
-            members = pa.array([], pa.list_(pa.int64()))
-        return pa.table({"id": found[0], "members": members, "score": found[2]})
+        if not len(queries) or not len(stored):
+            return pa.table({"id": pa.array([], pa.int64()), "members": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.float64())})
+        chosen = queries.column("lists").combine_chunks()
+        chosen = np.split(chosen.flatten().to_numpy(), np.cumsum(chosen.value_lengths().to_numpy())[:-1])
+        query, vector, score = best_in_lists(
+            _matrix(queries.column("vector")), chosen, _matrix(stored.column("vector")), stored.column("id").to_numpy(), stored.column("list").to_numpy(), k
+        )
+        members = stored.column("members").combine_chunks().take(pa.array(vector))
+        return pa.table({"id": queries.column("id").to_numpy()[query], "members": members, "score": score})
 
     return compare
 
@@ -234,7 +288,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
 
     schema = "id long, members array<long>, vector array<double>, lists array<int>"
     rows = classes.select("id", "members", "vector")
-    stored = rows.mapInArrow(_near_lists(index, STORE_VIEW, COPIES, COPY_RATIO, 1), schema)
+    stored = rows.mapInArrow(_with_lists(index, lists_to_store), schema)
     stored = materialize(stored.select("id", "members", "vector", F.explode("lists").alias("list")))
     counts = dict(stored.groupBy("list").count().collect())  # one row per centroid
     layout, block, filled = [], 0, 0
@@ -249,20 +303,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
 
     searched = named.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select("vec_id", "a", "b")
     asked = classes.join(searched, ["a", "b"], "left_semi").select("id", "members", "vector")
-    every, ratio = len(index.points), fit_read_ratio(index, points, k)
-    reads = asked.mapInArrow(_near_lists(index, every, every, ratio, READ_REFERENCE), schema)
+    reads = asked.mapInArrow(_with_lists(index, partial(lists_to_read, ratio=fit_read_ratio(index, points, k))), schema)
     reads = reads.select("id", "vector", F.explode("lists").alias("list")).join(blocks, "list")
     every_part = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1))
-    reads = materialize(reads.select("id", "vector", every_part.alias("block")).dropDuplicates(["id", "block"]))
+    reads = reads.select("id", "vector", "list", every_part.alias("block")).groupBy("id", "block")
+    reads = materialize(reads.agg(F.first("vector").alias("vector"), F.collect_list("list").alias("lists")))
     shares = reads.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("shares"))
     reads = reads.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int"))
     place = F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    held = stored.join(blocks, "list").select("id", "members", "vector", place.alias("block")).join(shares, "block")
+    held = stored.join(blocks, "list").select("id", "members", "vector", "list", place.alias("block")).join(shares, "block")
     held = held.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     found = (
-        reads.select("block", "share", "id", "vector")
+        reads.select("block", "share", "id", "vector", "lists")
         .groupBy("block", "share")
-        .cogroup(held.select("block", "share", "id", "members", "vector").groupBy("block", "share"))
+        .cogroup(held.select("block", "share", "id", "members", "vector", "list").groupBy("block", "share"))
         .applyInArrow(_compare(k + 1), "id long, members array<long>, score double")
     )
     best = found.select("id", F.explode("members").alias("vec_id"), "score").groupBy("id", "vec_id").agg(F.max("score").alias("score"))

@@ -42,7 +42,6 @@ def test_recall_and_scores(spark):
 
 def test_recall_over_many_lists(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_VECTORS", 10)
-    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 10)  # else lists that share a block are read together
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(6000, 32))))
     docs = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
     got = found(nearest_neighbours(docs, docs.filter("vec_id % 100 = 0"), k=10).collect())
@@ -50,6 +49,35 @@ def test_recall_over_many_lists(spark, monkeypatch):
     assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in expected[q]}) / 10 for q in expected]) >= 0.9
 
 
+def test_queries_meet_only_the_lists_they_chose():
+    rng = np.random.default_rng(2)
+    vectors, asked = rng.normal(size=(300, 8)), rng.normal(size=(40, 8))
+    names, lists = np.append(np.arange(290), np.arange(10)), rng.integers(0, 12, 300)
+    vectors[290:] = vectors[:10]  # copies in other lists
+    chosen = [np.flatnonzero(rng.random(13) < 0.4) for _ in asked]
+    got = {}
+    for query, vector, _ in zip(*neighbours.best_in_lists(asked, chosen, vectors, names, lists, 5), strict=True):
+        got.setdefault(query, []).append(names[vector])
+    for query, picked in enumerate(chosen):
+        held = {int(n): -float(asked[query] @ v) for n, v, c in zip(names, vectors, lists, strict=True) if c in picked}
+        assert got.get(query, []) == sorted(held, key=lambda n: (held[n], n))[:5]
+
+
+def test_graph_finds_the_lists_to_read():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(400, 16))
+    vectors = (centres[rng.integers(0, 400, 8000)] + 0.2 * rng.normal(size=(8000, 16))).astype(float)
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    index = neighbours.fit_centroids(vectors, longest, 800)
+    queries = neighbours.lift(vectors[::40], longest)
+    rows, lists = neighbours.lists_to_read(index, queries, 1.5)
+    far = 2 - 2 * queries @ index.points.T
+    wanted = far <= 1.5 * np.maximum(np.sort(far, axis=1)[:, 2:3], 1e-6)
+    read = np.zeros_like(wanted)
+    read[rows, lists] = True
+    assert (read & wanted).sum() >= 0.95 * wanted.sum() and read.mean() < 0.2
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0])]
