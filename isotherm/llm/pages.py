@@ -3,8 +3,12 @@
 A page is read as a stream of parser events and laid out in lines, one for each block of text. Lines
 of an article hold much text and few tags, lines of menus the reverse. The ratios are smoothed with
 a Gaussian kernel, so that short paragraphs inside an article keep their place, and the regions that
-hold lines above a threshold are the content; where some of them are articles, those are. Parts that their markup names as something else, such
-as navigation, forms or comments, are left out, unless they turn out to be wrapped around the content.
+hold lines above a threshold are the content; where some of them are articles, those are. A heading belongs
+to the region that follows it.
+
+Text that is as dense as an article's, such as notices, adverts or comments, is told apart by the names in its
+markup. Such names are also given to wrappers around a whole page, so a named part is left out only if
+there is dense text outside it.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -48,11 +53,31 @@ BLOCKS = frozenset(
 #: Blocks that hold other blocks; the nearest one around a line is its region.
 REGIONS = frozenset("article blockquote body div html main section table td".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: A line's smoothed ratio must reach this part of the page's mean to mark its region as content.
 THRESHOLD = 0.5
 
+#: A named part with most of the page's text is a wrapper of the content unless the dense lines outside it hold this
+#: part of its text.
+OUTSIDE_SHARE = 0.1
+
+
+class Line(NamedTuple):
+    """A block's text, the tags before and in it, and where it stands.
+
+    ``parts`` has the other parts of the page around it, outermost first.
+    """
+
+    text: str
+    tags: int
+    region: int
+    article: bool
+    heading: bool
+    parts: tuple[int, ...]
+
 
 def names_other_part(name: str) -> bool:
     """Whether a class, id or role as a whole names another part: ``site-footer`` does, ``has-sidebar`` doesn't."""
@@ -61,15 +86,11 @@ def names_other_part(name: str) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Lays a page out as lines: (text, tags, region, whether it lies in an article).
-
-    ``parts`` has the other parts of the page around each line, outermost first.
-    """
+    """Lays a page out as lines."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.parts: list[tuple[int, ...]] = []
+        self.lines: list[Line] = []
         # name, dropped, other parts around, region, in an article
         self._open: list[tuple[str, bool, tuple[int, ...], int, bool]] = [("", False, (), 0, False)]
         self._regions = self._parts = 0
@@ -82,14 +103,13 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, _, parts, region, article = self._open[-1]
-            self.lines.append((text, self._tags, region, article))
-            self.parts.append(parts)
+            tag, _, parts, region, article = self._open[-1]
+            self.lines.append(Line(text, self._tags, region, article, tag in HEADINGS, parts))
             self._tags = 0
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._tags += 1
+        self._tags += not self._open[-1][1]  # tags around text that is never content say nothing about the next line
         if tag == "br":
             self._text.append(" ")
         if tag in BLOCKS or tag in DROPPED:
@@ -109,7 +129,7 @@ class _Lines(HTMLParser):
         self._open.append((tag, dropped, parts, region, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._tags += not self._open[-1][1]
         if tag in BLOCKS or tag in DROPPED:
             self.end_line()
             for i in range(len(self._open) - 1, 0, -1):
@@ -122,34 +142,10 @@ class _Lines(HTMLParser):
             self._text.append(data)
 
 
-def without_other_parts(lines: list[tuple[str, int, int, bool]], parts: list[tuple[int, ...]]) -> list[tuple[str, int, int, bool]]:
-    """The lines outside other parts of the page.
-
-    While no article lies outside them, a part with most of the page's text counts as a wrapper of the
-    content and not as another part. The tags of lines left out count for the next line.
-    """
-    length = sum(len(line[0]) for line in lines)
-    held = Counter()
-    for line, around in zip(lines, parts, strict=True):
-        held.update(dict.fromkeys(around, len(line[0])))
-    for wrapper in sorted(part for part, n in held.items() if 2 * n > length):  # outermost first
-        if any(line[3] and not around for line, around in zip(lines, parts, strict=True)):
-            break
-        parts = [tuple(part for part in around if part != wrapper) for around in parts]
-    kept, skipped = [], 0
-    for (text, tags, region, article), around in zip(lines, parts, strict=True):
-        if around:
-            skipped += tags
-        else:
-            kept.append((text, tags + skipped, region, article))
-            skipped = 0
-    return kept
-
-
-def smoothed_ratios(lines: list[tuple[str, int, int, bool]]) -> np.ndarray:
+def smoothed_ratios(lines: list[Line]) -> np.ndarray:
     """Characters of text for each tag, line by line, smoothed over two neighbours on either side in the region."""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
-    regions = np.array([region for _, _, region, _ in lines])
+    ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
+    regions = np.array([line.region for line in lines])
     total, weights = ratios.copy(), np.ones(len(lines))
     for step in (1, 2):
         weight = np.exp(-0.5 * step**2) * (regions[step:] == regions[:-step])
@@ -160,6 +156,40 @@ def smoothed_ratios(lines: list[tuple[str, int, int, bool]]) -> np.ndarray:
     return total / weights
 
 
+def dense_lines(lines: list[Line]) -> list[Line]:
+    """The lines whose smoothed ratio reaches the threshold."""
+    ratios = smoothed_ratios(lines)
+    return [line for line, ratio in zip(lines, ratios, strict=True) if ratio >= THRESHOLD * ratios.mean()]
+
+
+def without_other_parts(lines: list[Line]) -> list[Line]:
+    """The lines outside other parts of the page.
+
+    A part with most of the page's text counts as a wrapper of the content, and not as another part, while
+    neither an article nor enough dense text lies outside all parts.
+    """
+    held = Counter()
+    for line in lines:
+        held.update(dict.fromkeys(line.parts, len(line.text)))
+    length = sum(len(line.text) for line in lines)
+    for wrapper in sorted(part for part, n in held.items() if 2 * n > length):  # outermost first
+        outside = [line for line in dense_lines(lines) if not line.parts]
+        if any(line.article for line in lines if not line.parts) or sum(len(line.text) for line in outside) >= OUTSIDE_SHARE * held[wrapper]:
+            break
+        lines = [line._replace(parts=tuple(part for part in line.parts if part != wrapper)) for line in lines]
+    return [line for line in lines if not line.parts]
+
+
+def with_headings_below(lines: list[Line]) -> list[Line]:
+    """The lines, with each heading in the region of the line after it."""
+    placed = []
+    for line in reversed(lines):
+        if line.heading and placed:
+            line = line._replace(region=placed[-1].region)
+        placed.append(line)
+    return placed[::-1]
+
+
 def _whole_tags(html: str) -> str:
     """The page without a tag that its end cuts off."""
     at = html.rfind("<")
@@ -172,13 +202,14 @@ def main_text(html: str | None) -> str:
     parser.feed(_whole_tags(html or ""))
     parser.close()
     parser.end_line()
-    lines = without_other_parts(parser.lines, parser.parts)
+    lines = without_other_parts(parser.lines)
     if not lines:
         return ""
-    ratios = smoothed_ratios(lines)
-    dense = [line for line, ratio in zip(lines, ratios, strict=True) if ratio >= THRESHOLD * ratios.mean()]
-    content = {region for _, _, region, article in dense if article} or {region for _, _, region, _ in dense}
-    return "\n\n".join(text for text, _, region, _ in lines if region in content)
+    if not any(line.article for line in lines):
+        lines = with_headings_below(lines)
+    dense = dense_lines(lines)
+    content = {line.region for line in dense if line.article} or {line.region for line in dense}
+    return "\n\n".join(line.text for line in lines if line.region in content)
 
 
 @F.pandas_udf(T.StringType())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from isotherm.llm import pages
 from isotherm.llm.pages import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style><script>var t="</p>";</script></head><body>
@@ -26,9 +27,33 @@ def test_article_without_other_parts():
 
 def test_regions_by_text_to_tag_ratio():
     links = "".join(f'<a href="/{i}"><i>go</i></a> ' for i in range(30))
-    text = "A paragraph with a good number of words that tell something about the matter at hand."
-    page = f"<body><div>{links}</div><div><h2>Title</h2><p>{text}</p><p>Yes.</p><p>{text}</p></div><div>{links}</div></body>"
-    assert main_text(page) == f"Title\n\n{text}\n\nYes.\n\n{text}"
+    page = f"<body><div>{links}</div><div><h2>Title</h2><p>{TEXT}</p><p>Yes.</p><p>{TEXT}</p></div><div>{links}</div></body>"
+    assert main_text(page) == f"Title\n\n{TEXT}\n\nYes.\n\n{TEXT}"
+
+
+TEXT = "A paragraph with a good number of words that tell something about the matter at hand."
+
+
+def test_pages_without_article_keep_headings_and_lose_long_sidebars():
+    links = "".join(f'<div><a href="/{i}"><i>go</i></a></div>' for i in range(8))
+    sidebar = f'<div class="sidebar">{"".join(f"<p>Aside {i}. {TEXT}</p>" for i in range(6))}</div>'
+    body = f'<div class="title"><h1>Title</h1></div><div><p>{TEXT}</p><p>Yes.</p><p>{TEXT}</p></div>'
+    expected = f"Title\n\n{TEXT}\n\nYes.\n\n{TEXT}"
+    for page in (sidebar + links + body, links + body + sidebar, body + sidebar + links):
+        assert main_text(f"<body>{page}</body>") == expected
+
+
+def test_ratio_decides_what_is_content(monkeypatch):
+    menu = "".join(f'<div><a href="/{i}"><b>go to {i}</b></a></div>' for i in range(12))
+    teasers = "".join(f'<article><a href="/t{i}"><img src="i"><b>More</b></a></article>' for i in range(4))
+    cases = {
+        f"<body>{menu}<div><p>{TEXT}</p></div></body>": TEXT,
+        f"<body><article><p>{TEXT}</p></article>{teasers}</body>": TEXT,
+        f'<body>{menu}<form class="widget"><p>{TEXT}</p><p>{TEXT}</p></form></body>': f"{TEXT}\n\n{TEXT}",
+    }
+    assert [main_text(page) for page in cases] == list(cases.values())
+    monkeypatch.setattr(pages, "smoothed_ratios", lambda lines: pages.np.ones(len(lines)))
+    assert all(main_text(page) != text for page, text in cases.items())
 
 
 def test_wrappers_named_after_other_parts_keep_the_article():
