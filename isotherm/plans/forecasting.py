@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.formatting import forecast_message, forecast_response, two_decimals
+from isotherm.functions.timeutil import utc_day
 from isotherm.operators import errors, features, models as mdl
 from isotherm.operators import requests as rq
+from isotherm.operators.tracking import final_errors
 from isotherm.plans.series import load_daily
 from isotherm.session import materialize
 from isotherm.sources.readings import station_key
@@ -44,10 +46,15 @@ def _samples_for_models(series: DataFrame, meta: DataFrame, n_max: int, ahead: i
     lagged = features.lag_features(series, ["station_id"], "day", "value", n_max).withColumn("_lags", _lags_array(n_max))
     by_day = Window.partitionBy("station_id").orderBy("day")
     actuals = [F.array(*[F.lead("value", k).over(by_day) for k in range(ahead)]).alias("actuals")] if ahead else []
-    joined = lagged.select("*", *actuals).join(meta, "station_id")
+    return _complete_windows(lagged.select("*", *actuals), meta, ["actuals"] if ahead else [])
+
+
+def _complete_windows(lagged: DataFrame, meta: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """The rows of ``lagged`` (``_lags``: newest first) that are samples of their station's models in ``meta``."""
+    joined = lagged.join(meta, "station_id")
     first_n = F.slice("_lags", 1, F.col("n"))
     complete = features.is_number("value") & F.forall(first_n, lambda v: v.isNotNull() & ~F.isnan(v))
-    return joined.where(complete).select("run_id", "station_id", "day", F.reverse(first_n).alias("features"), F.col("value").alias("label"), *(["actuals"] if ahead else []))
+    return joined.where(complete).select("run_id", "station_id", "day", F.reverse(first_n).alias("features"), F.col("value").alias("label"), *(carried or []))
 
 
 def _models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +204,35 @@ def forecast_recursive_job(spark: SparkSession, tables_dir: str, horizon: int =
     return out.select("station_id", "step", F.date_add("last_day", F.col("step")).alias("forecast_day"), F.col("prediction").alias("forecast"))
 
 
+def model_staleness_job(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Per station, the age of its serving model and how far its recent error has drifted from its holdout error.
+
+    Recent samples are those of the ``days`` calendar days up to the station's own last day, so stations that fell
+    silent are measured too. ``age_days`` is negative where the model was trained after the last reading. Stations
+    without a valid model have no recent error.
+    """
+    models, runs = _models(spark, tables_dir), read_table(spark, tables_dir, "runs")
+    serving = materialize(mdl.select_serving_models(models, runs))
+    n_max = _max_steps(serving)
+    lagged = features.lag_features(load_daily(spark, tables_dir), ["station_id"], "day", "value", n_max).withColumn("_lags", _lags_array(n_max))
+    lagged = lagged.withColumn("last_day", F.max("day").over(Window.partitionBy("station_id")))
+    recent = materialize(lagged.where(F.col("day") > F.date_sub("last_day", days)).select("station_id", "day", "value", "last_day", "_lags"))
+    stations = mdl.serving_model_for(recent.groupBy("station_id").agg(F.max("last_day").alias("last_day")), serving)
+    trained = serving.select("run_id", F.col("end_time").alias("trained_at"))
+    stations = materialize(stations.join(trained, "run_id", "left"))  # one row per station
+
+    valid = stations.where("model_valid").select("run_id", "station_id", F.col("n_steps").alias("n"))
+    scored = mdl.score_windows(_complete_windows(recent, valid), models, ["station_id", "day"], passthrough=["label"], reuse_input=False)
+    error = F.abs(F.col("prediction") - F.col("label"))
+    recent_errors = scored.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_recent"), F.avg(error).alias("recent_mae"))
+    holdout = final_errors(read_table(spark, tables_dir, "run_metrics")).withColumnRenamed("error", "holdout_error")
+    return stations.join(recent_errors, "station_id", "left").join(holdout, "run_id", "left").select(
+        "station_id", "run_id", "trained_at", "last_day", F.date_diff("last_day", utc_day("trained_at")).alias("age_days"),
+        F.coalesce("n_recent", F.lit(0).cast("long")).alias("n_recent"), "recent_mae", "holdout_error",
+        (F.col("recent_mae") - F.col("holdout_error")).alias("drift"),
+    )
+
+
 def format_forecasts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service's sentence and JSON response for each station's next-day forecast."""
     nxt = forecast_next_job(spark, tables_dir).where(F.col("forecast").isNotNull())

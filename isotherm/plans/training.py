@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from isotherm.functions import lstm
 from isotherm.functions.scaling import scale
 from isotherm.operators import errors, features, long_series, scalers, training
 from isotherm.operators.models import score_windows, select_serving_models
-from isotherm.plans.series import KEYS, LONG_SERIES_LAGS_SQL, load_complete
+from isotherm.plans.series import KEYS, LONG_SERIES_LAGS_SQL, load_complete, load_samples
 from isotherm.session import LARGE_ROW_READ, materialize, scoped_conf, work_path
 from isotherm.sources import exports
 from isotherm.sources.tables import MODELS, read_table
 
+COMPACT_CONFIGS = ["Compact 8", "Compact 16"]
 SWEEP_CONFIGS = ["Model 1", "Model 2", "Model 3", "Model 4", "Model 5", "Model 6"]
 N_LAGS = 7
 MODEL_SCHEMA = (
@@ -157,6 +159,23 @@ def tracked_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("run_name", "station_id", "n_val", F.col("val_mae").alias("error"), F.row_number().over(w).cast("int").alias("rank"))
 
 
+def rolling_origin_backtest_job(spark: SparkSession, tables_dir: str, config_names: list[str] = COMPACT_CONFIGS) -> DataFrame:
+    """Compact configurations compared fairly: every station's forecaster retrained at five successive dates.
+
+    Returns, per configuration, station and ``fold``, the error in degrees over the tenth of the samples that follows the
+    training samples, beside that of repeating the last value.
+    """
+    configs = load_configs(spark, tables_dir, config_names)
+    by_steps = {}
+    for c in configs:
+        by_steps.setdefault(int(c["n_steps"]), []).append(F.lit(c["run_name"]))
+    samples = [
+        load_samples(spark, tables_dir, n).select(F.explode(F.array(*names)).alias("run_name"), *KEYS, "day", "features", "label")
+        for n, names in by_steps.items()
+    ]
+    return materialize(training.rolling_origin_errors(materialize(reduce(DataFrame.unionByName, samples)), configs))
+
+
 def _fit_one_model(
     spark: SparkSession, tables_dir: str, job: str, cfg: dict, samples: DataFrame, order: list[str], groups: list[str], splits: list[str],
     samples_per_shard: int, contiguous: bool = False,
