@@ -8,10 +8,11 @@ sends a large share of the traffic from concentrating rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.timeutil import utc_day, utc_floor
+from isotherm.session import materialize
 
 # Upper bounds (seconds) of the cumulative latency buckets, with their column names.
 LATENCY_BUCKETS = [(0.1, "le_0_1"), (0.5, "le_0_5"), (1.0, "le_1"), (2.5, "le_2_5"), (5.0, "le_5"), (10.0, "le_10")]
@@ -37,6 +38,29 @@ def usage_counts(log: DataFrame) -> DataFrame:
     return counted_requests(log).groupBy("instance", "client_ip").agg(F.count_distinct("request_id").alias("requests"))
 
 
+def replicas_needed(log: DataFrame, replicas: int = 3) -> DataFrame:
+    """Per UTC hour: forecast requests that start, the most in flight at once, and those that start above ``replicas``.
+
+    A request is in flight from its start up to, not including, its end; requests without a duration are left out.
+    Starts and ends are first counted per instant, so an hour holds at most one row per tick of the log's clock, and
+    each hour starts from the requests that earlier hours left open.
+    """
+    requests = log.where((F.col("handler") == "/predict") & (F.col("ts") > F.col("started_at"))).groupBy("request_id")
+    requests = requests.agg(F.min(F.struct("started_at", "ts")).alias("r"))
+    moments = requests.select(F.inline(F.array(
+        F.struct(F.col("r.started_at").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
+        F.struct(F.col("r.ts").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")),
+    )))
+    moments = materialize(moments.groupBy("at").agg(F.sum("started").alias("started"), F.sum("change").alias("change")).withColumn("hour", utc_floor("at", 3600)))
+    hours = moments.groupBy("hour").agg(F.sum("change").alias("change"))  # one row per hour of the log
+    before = F.sum("change").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    open_before = hours.select("hour", F.coalesce(before, F.lit(0)).alias("open"))
+    so_far = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    load = moments.withColumn("so_far", so_far).join(open_before, "hour").withColumn("load", F.col("open") + F.col("so_far")).where("started > 0")
+    over = F.sum(F.when(F.col("load") > replicas, F.col("started")).otherwise(0))
+    return load.groupBy("hour").agg(F.sum("started").alias("requests"), F.max("load").alias("peak"), over.alias("over_capacity"))
+
+
 def request_measures(log: DataFrame) -> DataFrame:
     """Per counted request with values: runtime, per-value times, bytes moved and byte rate."""
     rows = counted_requests(log).where(F.col("n_values") > 0)

@@ -12,6 +12,20 @@ from isotherm.session import materialize
 from isotherm.operators.features import is_number, lag_names, lag_features
 
 
+def range_stretch(days: DataFrame) -> DataFrame:
+    """How far impossible means stretch the range of each station's temperatures, for stations that have any.
+
+    ``days`` has ``station_id``, ``temp`` and ``impossible``. ``stretch`` is the whole range over that of the other days.
+    """
+    clean = F.when(~F.col("impossible"), F.col("temp"))
+    ranges = days.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.count_if("impossible").alias("n_impossible"),
+        F.min("temp").alias("data_min"), F.max("temp").alias("data_max"), F.min(clean).alias("clean_min"), F.max(clean).alias("clean_max"),
+    )
+    stretch = F.try_divide(F.col("data_max") - F.col("data_min"), F.col("clean_max") - F.col("clean_min"))
+    return ranges.where("n_impossible > 0").withColumn("stretch", stretch)
+
+
 def preview_series(series: DataFrame, keys: Sequence[str] = ("station_id",), ts: str = "day", value: str = "value", k: int = 5) -> DataFrame:
     """First ``k`` rows of every series by time, with the series length ``n_rows``."""
     w = Window.partitionBy(*keys).orderBy(ts)

@@ -164,11 +164,11 @@ def forecast_skill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("skill", skill)
 
 
-def _next_day_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _next_day_inputs(spark: SparkSession, tables_dir: str, series: DataFrame | None = None) -> DataFrame:
     """Per station: its serving model, the latest window of that model's length, and the error if any."""
     serving = materialize(mdl.select_serving_models(_models(spark, tables_dir), read_table(spark, tables_dir, "runs")))
     n_max = _max_steps(serving)
-    windows = features.latest_window(load_daily(spark, tables_dir), ["station_id"], "day", "value", n_max).drop("complete")
+    windows = features.latest_window(series or load_daily(spark, tables_dir), ["station_id"], "day", "value", n_max).drop("complete")
     chosen = mdl.serving_model_for(windows, serving)
     size = F.size("window")
     sliced = F.when(size >= F.col("n_steps"), F.slice("window", size - F.col("n_steps") + 1, F.col("n_steps"))).otherwise(F.col("window"))
@@ -233,6 +233,39 @@ def model_staleness_job(spark: SparkSession, tables_dir: str, days: int = 30) ->
     )
 
 
+def forecast_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day forecasts with a range meant to hold four times in five.
+
+    Half the range is the error that four fifths of the model's errors on the station's ``test`` samples keep to, counting
+    one more for the day to come; too few of them give no range. ``coverage`` is the part of the later ``val`` samples
+    that such a range would have held.
+    """
+    series = materialize(load_daily(spark, tables_dir))
+    inputs = materialize(_next_day_inputs(spark, tables_dir, series)).where(F.col("error").isNull())
+    meta = inputs.select("run_id", "station_id", F.col("n_steps").alias("n"))
+    samples = _label_splits(_samples_for_models(series, meta, _max_steps(inputs)), read_table(spark, tables_dir, "runs"))
+    ahead = inputs.select(
+        "run_id", "station_id", F.date_add("last_day", 1).alias("day"), F.col("window").alias("features"),
+        F.lit(None).cast("double").alias("label"), F.lit("next").alias("split"),
+    )
+    scored = mdl.score_windows(samples.unionByName(ahead), _models(spark, tables_dir), ["station_id", "day"], passthrough=["label", "split"])
+    # A station has at most one sample a day, so its errors fit one window.
+    station, is_test, is_val, is_next = Window.partitionBy("station_id"), *(F.col("split") == s for s in ("test", "val", "next"))
+    ranked = scored.withColumn("miss", F.abs(F.col("prediction") - F.col("label")))
+    ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy("station_id", "split").orderBy(F.col("miss").asc_nulls_last())))
+    ranked = ranked.withColumn("m", F.count_if(is_test).over(station))
+    ranked = ranked.withColumn("radius", F.max(F.when(is_test & (F.col("place") == F.ceil((F.col("m") + 1) * 4 / F.lit(5))), F.col("miss"))).over(station))
+    held = F.when(is_val & F.col("radius").isNotNull(), (F.col("miss") <= F.col("radius") + 1e-9).cast("double"))
+    out = ranked.groupBy("station_id").agg(
+        F.max("run_id").alias("run_id"), F.max(F.when(is_next, F.col("day"))).alias("forecast_day"), F.max(F.when(is_next, F.col("prediction"))).alias("forecast"),
+        F.max("radius").alias("radius"), F.max("m").alias("n_calibration"), F.count_if(is_val).alias("n_checked"), F.avg(held).alias("coverage"),
+    )
+    lower, upper = F.col("forecast") - F.col("radius"), F.col("forecast") + F.col("radius")
+    return out.select(
+        "station_id", "run_id", "forecast_day", "forecast", lower.alias("lower"), upper.alias("upper"), "radius", "n_calibration", "n_checked", "coverage"
+    )
+
+
 def format_forecasts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service's sentence and JSON response for each station's next-day forecast."""
     nxt = forecast_next_job(spark, tables_dir).where(F.col("forecast").isNotNull())

@@ -40,6 +40,11 @@ def hourly_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.hourly_usage(load_log(spark, tables_dir))
 
 
+def replicas_needed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast requests in flight at once, per hour, against three replicas that handle one at a time."""
+    return mon.replicas_needed(load_log(spark, tables_dir))
+
+
 def approx_latency_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of request duration per route."""
     return mon.approx_latency_quantiles(load_log(spark, tables_dir))
@@ -55,6 +60,15 @@ def approx_distinct_clients_job(spark: SparkSession, tables_dir: str) -> DataFra
 _DISTINCT_LOG_SQL = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM request_log) WHERE rn = 1"
 _DUR_SQL = "((epoch_us(ts) - epoch_us(started_at)) / 1e6)"
 
+REPLICAS_NEEDED_SQL = f"""
+WITH requests AS (SELECT request_id, started_at, ts FROM ({_DISTINCT_LOG_SQL}) WHERE handler = '/predict' AND ts > started_at),
+loads AS (
+  SELECT r.request_id, any_value(r.started_at) AS started_at, count(*) AS load
+  FROM requests r JOIN requests o ON o.started_at <= r.started_at AND o.ts > r.started_at GROUP BY r.request_id)
+SELECT date_trunc('hour', started_at) AS hour, count(*) AS requests, max(load) AS peak, count(*) FILTER (WHERE load > 3) AS over_capacity
+FROM loads GROUP BY hour
+"""
+
 USAGE_COUNTS_SQL = """
 SELECT instance, client_ip, count(DISTINCT request_id) AS requests FROM request_log
 WHERE handler = '/predict' AND status = 200 GROUP BY instance, client_ip

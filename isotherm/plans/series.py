@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.scaling import scale
 from isotherm.operators import errors, features, long_series, profiling, scalers
-from isotherm.session import work_path
+from isotherm.session import materialize, work_path
 from isotherm.sources import curation, exports
 from isotherm.sources import readings as rd
 from isotherm.sources.tables import read_table
@@ -67,6 +67,16 @@ def ingest_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*rd.CURATED_COLUMNS)
 
 
+def impossible_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations with daily means outside their own day's bounds, and how far these stretch the range a scaler is fitted on.
+
+    The impossible days are written to a quarantine table with their three temperatures.
+    """
+    days = materialize(rd.daily_temperatures(read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "stations")))
+    rd.write_quarantine(days.where("impossible").drop("impossible"), work_path(spark, "impossible_readings", "quarantine"))
+    return profiling.range_stretch(days)
+
+
 # ---------------------------------------------------------------- features and samples
 
 
@@ -247,6 +257,21 @@ _LAGS_SQL = ", ".join(f"lag(value, {i}) OVER w AS lag_{i}" for i in range(1, N_L
 _COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ["value", *LAGS])
 _FEATURES_SQL = "[" + ", ".join(reversed(LAGS)) + "]"
 
+IMPOSSIBLE_READINGS_SQL = f"""
+WITH latest AS (
+  SELECT *, rank() OVER (PARTITION BY station_id, day ORDER BY ingested_at DESC, temp DESC NULLS LAST) AS place
+  FROM ({rd.VALID_READINGS_SQL}) v),
+days AS (
+  SELECT station_id, day, any_value(temp) AS temp,
+         bool_or(coalesce(NOT isnan(tempmin) AND temp < tempmin, false) OR coalesce(NOT isnan(tempmax) AND temp > tempmax, false)) AS impossible
+  FROM latest WHERE place = 1 AND temp IS NOT NULL AND NOT isnan(temp) GROUP BY station_id, day),
+ranges AS (
+  SELECT station_id, count(*) AS n_days, count(*) FILTER (WHERE impossible) AS n_impossible, min(temp) AS data_min, max(temp) AS data_max,
+         min(temp) FILTER (WHERE NOT impossible) AS clean_min, max(temp) FILTER (WHERE NOT impossible) AS clean_max
+  FROM days GROUP BY station_id)
+SELECT *, (data_max - data_min) / nullif(clean_max - clean_min, 0) AS stretch FROM ranges WHERE n_impossible > 0
+"""
+
 LAG_FEATURES_SQL = f"""
 SELECT station_id, day, value, {_LAGS_SQL}
 FROM ({rd.DAILY_SERIES_SQL}) d

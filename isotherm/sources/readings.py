@@ -71,6 +71,21 @@ def daily_series(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return best.select("station_id", "day", F.col("_w.temp").alias("value"), F.col("_w.ingested_at").alias("ingested_at"))
 
 
+def daily_temperatures(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station_id, day, temp, tempmin, tempmax, impossible`` of each day's winning reading, where its mean is a number.
+
+    A day is ``impossible`` if its mean lies outside its own minimum and maximum; missing bounds rule nothing out.
+    Where readings tie, one that is impossible wins.
+    """
+    valid = valid_readings(readings, stations, ["temp", "tempmin", "tempmax", "ingested_at"])
+    below = F.col("tempmin").isNotNull() & ~F.isnan("tempmin") & (F.col("temp") < F.col("tempmin"))
+    above = F.col("tempmax").isNotNull() & ~F.isnan("tempmax") & (F.col("temp") > F.col("tempmax"))
+    payload = ["impossible", "tempmin", "tempmax"]
+    best = _latest_revision(valid.withColumn("impossible", F.coalesce(below | above, F.lit(False))), payload)
+    days = best.select("station_id", "day", "_w.temp", "_w.tempmin", "_w.tempmax", "_w.impossible")
+    return days.where(F.col("temp").isNotNull() & ~F.isnan("temp"))
+
+
 def curated_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The curated daily table: the winning row's measures per (station_id, day)."""
     valid = valid_readings(readings, stations, MEASURES + ["ingested_at"])

@@ -29,6 +29,7 @@ CASES = [
     (S.preview_series_job, S.PREVIEW_SERIES_SQL),
     (S.series_profile_job, S.SERIES_PROFILE_SQL),
     (S.date_gaps_job, S.DATE_GAPS_SQL),
+    (S.impossible_readings_job, S.IMPOSSIBLE_READINGS_SQL),
     (S.reading_revisions_job, S.READING_REVISIONS_SQL),
     (S.global_daily_series_job, S.GLOBAL_DAILY_SERIES_SQL),
     (S.city_daily_series_job, S.CITY_DAILY_SERIES_SQL),
