@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from isotherm.functions import lstm
 from isotherm.functions.scaling import scale
 from isotherm.operators import errors, features, long_series, scalers, training
-from isotherm.operators.models import score_windows, select_serving_models
-from isotherm.plans.series import KEYS, LONG_SERIES_LAGS_SQL, load_complete, load_samples
+from isotherm.operators.models import score_windows, select_serving_models, serving_model_for
+from isotherm.plans.series import KEYS, LONG_SERIES_LAGS_SQL, load_complete, load_daily, load_samples
 from isotherm.session import LARGE_ROW_READ, materialize, scoped_conf, work_path
 from isotherm.sources import exports
 from isotherm.sources.tables import MODELS, read_table
@@ -176,6 +176,67 @@ def rolling_origin_backtest_job(spark: SparkSession, tables_dir: str, config_nam
     return materialize(training.rolling_origin_errors(materialize(reduce(DataFrame.unionByName, samples)), configs))
 
 
+def promote_retrained_models_job(spark: SparkSession, tables_dir: str, config_name: str = "Model 1", days: int = 30) -> DataFrame:
+    """Retrain every station's forecaster, and promote it only where it beats the model now serving the station.
+
+    Challengers learn from everything before a station's latest ``days`` calendar days, with scalers fitted on that part
+    alone. They and the serving model forecast the same samples of these last days; where no valid model serves the
+    station, or has no complete window there, the challenger is promoted if it has an error at all. Writes every
+    challenger's run and metrics, and the promoted models only, so serving picks these up and leaves other stations as they are.
+    """
+    job, cfg = "promote_retrained_models", load_configs(spark, tables_dir, [config_name])[0]
+    n, models = int(cfg["n_steps"]), read_table(spark, tables_dir, "models")
+    serving = materialize(select_serving_models(models, read_table(spark, tables_dir, "runs")))
+    widest = max(n, serving.agg(F.max("n_steps")).first()[0] or n)
+    lagged = features.lag_features(load_daily(spark, tables_dir), KEYS, "day", "value", widest)
+    station = Window.partitionBy(*KEYS)
+    dated = features.drop_incomplete(lagged.withColumn("last_day", F.max("day").over(station)), "value", n)
+    dated = dated.withColumn("recent", F.col("day") > F.date_sub("last_day", days))
+    both = F.bool_or("recent").over(station) & ~F.bool_and("recent").over(station)
+    rows = materialize(dated.withColumn("both", both).where("both").drop("both"))
+
+    earlier, trained_path = rows.where("NOT recent"), work_path(spark, job, "trained")
+    whole = cfg | {"f1": 1.0, "f2": 1.0}  # every earlier sample trains
+    training.train_per_series(materialize(scaled_samples(earlier, True, n)), [whole]).write.mode("overwrite").parquet(trained_path)
+    trained = spark.read.parquet(trained_path)
+    config = read_table(spark, tables_dir, "run_configs").where(F.col("run_name") == config_name)
+    config = config.withColumns({"f1": F.lit(1.0), "f2": F.lit(1.0)})
+    scaler_table = materialize(stored_scalers(earlier, True, n))
+    _, _, challengers = training.tracking_tables(trained, job, config, "per_column", scaler_table, False)
+
+    recent = serving_model_for(rows.where("recent"), serving).withColumnRenamed("run_id", "champion")
+    lags = F.array(*features.lag_names(widest))
+    answered = F.coalesce(F.col("model_valid") & F.forall(F.slice(lags, 1, F.col("n_steps")), features.is_number), F.lit(False))
+    recent = recent.withColumn("answered", answered).withColumn("contested", F.bool_or("answered").over(station))
+    recent = materialize(recent.where("answered OR NOT contested").withColumn("lags", lags))
+    champion = recent.where("contested").select(
+        F.col("champion").alias("run_id"), *KEYS, "day", F.reverse(F.slice("lags", 1, F.col("n_steps"))).alias("features"), F.col("value").alias("label"), F.lit(True).alias("serves")
+    )
+    ids = challengers.select("run_id", F.col("series_id").alias("station_id"))
+    challenger = recent.join(ids, "station_id").select(
+        "run_id", *KEYS, "day", F.reverse(F.slice("lags", 1, n)).alias("features"), F.col("value").alias("label"), F.lit(False).alias("serves")
+    )
+    scored = score_windows(champion.unionByName(challenger), models.unionByName(challengers), [*KEYS, "day", "serves"], passthrough=["label"])
+    miss = F.abs(F.col("prediction") - F.col("label"))
+    errors_by_station = scored.groupBy(*KEYS).agg(
+        F.max(F.when(F.col("serves"), F.col("run_id"))).alias("champion_run_id"), F.count_if(~F.col("serves")).alias("n_recent"),
+        F.avg(F.when(F.col("serves"), miss)).alias("champion_mae"), F.avg(F.when(~F.col("serves"), miss)).alias("challenger_mae"),
+    )
+    beaten = F.col("champion_mae").isNull() | F.isnan("champion_mae") | (F.col("champion_mae") > F.col("challenger_mae"))
+    judged = materialize(errors_by_station.withColumn("promoted", features.is_number("challenger_mae") & beaten))
+
+    results = trained.drop("val_mae").join(judged.select(*KEYS, F.col("challenger_mae").alias("val_mae"), "promoted"), "station_id")
+    runs, metrics, _ = training.tracking_tables(results, job, config, "per_column", scaler_table, True)
+    _, _, promoted = training.tracking_tables(results.where("promoted"), job, config, "per_column", scaler_table, False)
+    runs.write.mode("overwrite").parquet(work_path(spark, job, "runs"))
+    metrics.write.mode("overwrite").parquet(work_path(spark, job, "run_metrics"))
+    with scoped_conf(spark, LARGE_ROW_READ):
+        promoted.write.mode("overwrite").parquet(work_path(spark, job, "models"))
+    return judged.join(trained.select("station_id", "n_train"), "station_id").select(
+        "station_id", "champion_run_id", "n_train", "n_recent", "champion_mae", "challenger_mae", "promoted"
+    )
+
+
 def _fit_one_model(
     spark: SparkSession, tables_dir: str, job: str, cfg: dict, samples: DataFrame, order: list[str], groups: list[str], splits: list[str],
     samples_per_shard: int, contiguous: bool = False,
