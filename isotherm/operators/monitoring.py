@@ -123,9 +123,12 @@ def approx_latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def approx_distinct_clients(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct requests and a HyperLogLog++ estimate of distinct clients per (instance, day)."""
-    day = utc_day("ts").alias("day")
-    return log.groupBy("instance", day).agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.approx_count_distinct("client_ip", rsd).alias("clients"),
-    )
+    """Exact distinct requests and a HyperLogLog++ estimate of distinct clients per (instance, day).
+
+    The two are counted apart: in one aggregation, every distinct request would carry a sketch of its own through the shuffle.
+    """
+    keys = ["instance", "day"]
+    rows = log.withColumn("day", utc_day("ts"))
+    requests = rows.groupBy(*keys).agg(F.count_distinct("request_id").alias("requests"), F.lit(None).cast("long").alias("clients"))
+    clients = rows.groupBy(*keys).agg(F.lit(None).cast("long").alias("requests"), F.approx_count_distinct("client_ip", rsd).alias("clients"))
+    return requests.unionByName(clients).groupBy(*keys).agg(F.max("requests").alias("requests"), F.max("clients").alias("clients"))

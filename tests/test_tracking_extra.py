@@ -63,3 +63,11 @@ def test_distinct_clients_within_five_percent(spark, request, folder):
         g = got[(r.instance, r.day.date() if hasattr(r.day, "date") else r.day)]
         assert g.requests == r.requests
         assert abs(g.clients - r.clients) <= 0.05 * r.clients
+
+
+def test_no_client_sketch_per_request(spark, sf001, capsys):
+    M.approx_distinct_clients_job(spark, sf001).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    sketches = [n for n in nodes if "Functions" in n and "approx_count_distinct" in n]
+    assert sketches
+    assert not [n for n in sketches if "request_id" in next(line for line in n.splitlines() if line.startswith("Keys"))]
