@@ -137,3 +137,19 @@ def test_forecast_skill_agrees_with_holdout_errors(spark, sf001):
         assert s.model_mae == pytest.approx(h.mae, rel=1e-12)
         if s.last_value_mae:
             assert s.skill == pytest.approx(1 - s.model_mae / s.last_value_mae)
+
+
+def test_windows_are_not_dealt_by_model_alone(spark, sf001, capsys):
+    from pyspark.sql import functions as F
+
+    from isotherm.operators.models import score_windows
+    from isotherm.session import scoped_conf
+    from isotherm.sources.tables import read_table
+
+    models = read_table(spark, sf001, "models")
+    windows = models.select("run_id", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("id"), F.array_repeat(F.lit(25.0), 7).alias("features"))
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        score_windows(windows, models, ["id"], rows_per_task=2).explain("formatted")
+    nodes = [n for n in capsys.readouterr().out.split("\n\n") if ") Exchange" in n and "features" in n]
+    dealt = [n[n.index("hashpartitioning(") :].split(")")[0] for n in nodes if "hashpartitioning(" in n]
+    assert dealt and all("_bucket" in keys for keys in dealt)
