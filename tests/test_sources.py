@@ -34,3 +34,13 @@ def test_bad_date_raises_unless_lenient(spark):
         rd.extract_series(df).collect()
     rows = rd.extract_series(df, lenient=True).orderBy("value").collect()
     assert rows[0].day is None and str(rows[1].day) == "2024-01-02"
+
+
+def test_messages_are_written_by_many_tasks(spark, tmp_path):
+    from isotherm.sources.sinks import write_forecast_messages
+
+    rows = [(f"in/{i}.txt", f"message {i}") for i in range(60)]
+    write_forecast_messages(spark.createDataFrame(rows, "file_path string, message string"), str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("source_file=*/part-*"))
+    assert sorted(f.read_text().strip() for f in files) == sorted(message for _, message in rows)
+    assert len({f.name.split("-")[1] for f in files}) > 1
