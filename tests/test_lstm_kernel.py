@@ -75,3 +75,19 @@ def test_same_seed_same_weights():
     a, _ = lstm.fit(x, y, x, y, 4, 2, 0.01, 3, 2, 0.5, 8, np.random.default_rng(lstm.series_seed(5, "S1")))
     b, _ = lstm.fit(x, y, x, y, 4, 2, 0.01, 3, 2, 0.5, 8, np.random.default_rng(lstm.series_seed(5, "S1")))
     assert all(np.array_equal(a[k], b[k]) for k in a)
+
+
+@pytest.mark.parametrize("hidden,layers", [(4, 2), (16, 1), (64, 1)])
+def test_series_side_by_side_train_as_alone(hidden, layers):
+    x = np.random.default_rng(0).normal(size=(90, 7))
+    y = x.mean(axis=1)
+
+    def series(n):
+        return x[:n], y[:n], x[n:], y[n:], np.random.default_rng(lstm.series_seed(5, str(n)))
+
+    sizes, settings = (20, 70, 33, 64), (hidden, layers, 0.01, 3, 2, 0.5, 32)
+    for n, (params, history) in zip(sizes, lstm.fit_together([series(n) for n in sizes], *settings), strict=True):
+        *own, rng = series(n)
+        alone, alone_history = lstm.fit(*own, *settings, rng)
+        assert all(np.array_equal(params[name], alone[name]) for name in alone) and history == alone_history
+        assert [len(losses) for losses in history["train_batch_loss"]] == [-(-n // 32)] * 3
