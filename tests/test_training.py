@@ -100,6 +100,15 @@ def test_global_model_does_not_depend_on_partitioning(spark, sf001, tmp_path):
     assert all(np.array_equal(a[name], b[name]) for name in a)
 
 
+def test_every_task_trains_equally_many_shards(spark):
+    samples = spark.range(6000).select(
+        F.col("id").alias("idx"), F.expr("id div 1000").alias("shard"), F.lit("train").alias("split"), F.expr("array(0.1D, 0.2D)").alias("features"), F.lit(0.3).alias("label")
+    )
+    placed = training.packed_shards(samples, 6, ["idx"]).select("shard", F.size("labels").alias("n"), F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.shard, r.n) for r in placed) == [(k, 1000) for k in range(6)]
+    assert len({r.task for r in placed}) == 6
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_long_series_splits_equal_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
